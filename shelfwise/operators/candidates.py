@@ -39,19 +39,27 @@ def top_k_per_user(scored: DataFrame, k: int = LIST_SIZE, group_cols: tuple[str,
     return scored.withColumn("rank_order", F.row_number().over(window).cast("int")).where(F.col("rank_order") <= k)
 
 
-def shortfall(candidates: DataFrame, seen: DataFrame, k: int = LIST_SIZE, group_cols: tuple[str, ...] = ("model",)) -> DataFrame:
-    """Lists with fewer than ``k`` distinct unseen books: ``group..., user_id, available``.
+def shortfall(
+    candidates: DataFrame,
+    seen: DataFrame,
+    lists: DataFrame,
+    k: int = LIST_SIZE,
+    group_cols: tuple[str, ...] = ("model",),
+) -> DataFrame:
+    """Lists left with fewer than ``k`` distinct unseen books: ``user_id, group..., available``.
 
-    Lists that lose every candidate report 0.
+    ``lists`` names every list (``group..., user_id``), so a list that loses
+    every candidate -- or had none -- reports 0.
     """
-    lists = candidates.select(*group_cols, "user_id").distinct()
     unseen = (
         exclude_seen(candidates, seen)
         .groupBy(*group_cols, "user_id")
         .agg(F.countDistinct("book_id").cast("int").alias("available"))
     )
     return (
-        lists.join(unseen, [*group_cols, "user_id"], "left")
+        lists.select(*group_cols, "user_id")
+        .distinct()
+        .join(unseen, [*group_cols, "user_id"], "left")
         .select("user_id", *group_cols, F.coalesce(F.col("available"), F.lit(0)).alias("available"))
         .where(F.col("available") < k)
     )
