@@ -56,6 +56,13 @@ def approx_readers_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def book_readers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct readers per book over the whole log."""
+    log = _log(spark, data_dir)
+    rows = log.where((F.col("is_read") == 1) & F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
+    return rows.groupBy("book_id").agg(F.countDistinct("user_id").alias("readers"))
+
+
 def eligible_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readers with at least five read rows: the population experiments draw from."""
     return splitting.eligible_users(_log(spark, data_dir))
