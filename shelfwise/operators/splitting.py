@@ -65,22 +65,26 @@ def user_split(users: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return users.select("user_id", split_of_user(F.col("user_id"), seed).alias("split"))
 
 
-def holdout_split(raw: DataFrame, groups: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
-    """Split each validation and test reader's distinct books into observed and held-out parts.
-
-    A reader's n distinct books are ordered by ``h('holdout', seed, user, book)``
-    then book id and numbered p = 1..n; p is observed when p = 1 or 10p <= 7n.
-    Numbering is skew-safe (see ``number_within_groups``).  Returns
-    ``user_id, book_id, split, part, position``.
-    """
+def evaluated_pairs(raw: DataFrame, groups: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
+    """Distinct (user, book) of validation and test readers with their holdout hash ``_h`` and ``split``."""
     evaluated = groups.where(F.col("split").isin("validation", "test"))
-    pairs = (
+    return (
         raw.where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
         .select(F.col("user_id").cast("int").alias("user_id"), F.col("book_id").cast("int").alias("book_id"))
         .distinct()
         .join(evaluated, "user_id")
         .withColumn("_h", portable_hash("holdout", seed, F.col("user_id"), F.col("book_id")))
     )
+
+
+def holdout_parts(pairs: DataFrame) -> DataFrame:
+    """Observed or held-out part of each pair from ``evaluated_pairs``.
+
+    A reader's n distinct books are ordered by the holdout hash then book id
+    and numbered p = 1..n; p is observed when p = 1 or 10p <= 7n.  Numbering
+    is skew-safe (see ``number_within_groups``).  Returns ``user_id, book_id,
+    split, part, position``.
+    """
     numbered = number_within_groups(pairs, ["user_id"], "_h", ["book_id"], size_col="_n")
     observed = (F.col("position") == 1) | (F.col("position") * 10 <= F.col("_n") * OBSERVED_TENTHS)
     return numbered.select(
@@ -92,16 +96,13 @@ def holdout_split(raw: DataFrame, groups: DataFrame, seed: int = HOLDOUT_SEED) -
     )
 
 
-def experiment_splits(raw: DataFrame) -> DataFrame:
-    """The five split tables, stacked, from the raw log.
+def holdout_split(raw: DataFrame, groups: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
+    """Split each validation and test reader's distinct books about 70/30 into observed and held out."""
+    return holdout_parts(evaluated_pairs(raw, groups, seed))
 
-    Eligible readers are split 80/10/10; each validation or test reader's rows
-    follow their pair's observed or held-out part, so all rows of a pair stay
-    together.  Raw values are kept; rows of ineligible readers are dropped.
-    Returns ``split, user_id, book_id, is_read, rating, is_reviewed``.
-    """
-    groups = user_split(eligible_users(raw))
-    parts = holdout_split(raw, groups).select("user_id", "book_id", "part")
+
+def label_rows(raw: DataFrame, groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """Give every row of an eligible reader its split name; raw values are kept."""
     rows = raw.where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull()).select(
         F.col("user_id").cast("int").alias("user_id"),
         F.col("book_id").cast("int").alias("book_id"),
@@ -109,11 +110,48 @@ def experiment_splits(raw: DataFrame) -> DataFrame:
         F.col("rating").cast("float").alias("rating"),
         F.col("is_reviewed").cast("int").alias("is_reviewed"),
     )
-    labelled = rows.join(groups, "user_id").join(parts, ["user_id", "book_id"], "left")
+    labelled = rows.join(groups, "user_id").join(parts.select("user_id", "book_id", "part"), ["user_id", "book_id"], "left")
     split = F.when(F.col("split") == "train", F.lit(TRAIN)).otherwise(F.concat_ws("_", F.col("split"), F.col("part")))
     return labelled.select(split.alias("split"), "user_id", "book_id", "is_read", "rating", "is_reviewed")
 
 
+def experiment_splits(raw: DataFrame) -> DataFrame:
+    """The five split tables, stacked, from the raw log (one lazy plan).
+
+    Eligible readers are split 80/10/10; each validation or test reader's rows
+    follow their pair's observed or held-out part, so all rows of a pair stay
+    together.  Raw values are kept; rows of ineligible readers are dropped.
+    Returns ``split, user_id, book_id, is_read, rating, is_reviewed``.  Jobs
+    that reuse the splits should materialize them with
+    ``write_experiment_splits`` instead.
+    """
+    groups = user_split(eligible_users(raw))
+    return label_rows(raw, groups, holdout_split(raw, groups))
+
+
+def write_experiment_splits(raw: DataFrame, work: str) -> DataFrame:
+    """``experiment_splits`` built in stages, each written under ``work`` before the next reads it.
+
+    Reader groups, evaluated pairs and their parts are each computed once and
+    restart from files after a lost executor; the final table is partitioned
+    by split so readers of one split prune the rest.
+    """
+    spark = raw.sparkSession
+
+    def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    groups = stage(user_split(eligible_users(raw)), "reader_groups")
+    pairs = stage(evaluated_pairs(raw, groups), "evaluated_pairs")
+    parts = stage(holdout_parts(pairs), "holdout_parts")
+    splits = stage(label_rows(raw, groups, parts), "splits", partition_by=["split"])
+    return splits.select("split", "user_id", "book_id", "is_read", "rating", "is_reviewed")
+
+
 def train_row_sample(split_rows: DataFrame, percent: int = SAMPLE_PERCENT, seed: int = SAMPLE_SEED) -> DataFrame:
     """Rows of split ``train`` whose pair hashes into the first ``percent`` of 100 buckets.
 

@@ -17,7 +17,6 @@ from shelfwise.operators.interactions import clean_ratings
 from shelfwise.operators.popularity import LIST_SIZE, POOL_SIZE, approx_book_readers, popular_books, popularity_lists
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
-from shelfwise.sources.writers import write_parquet
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,19 +91,18 @@ def make_experiment_splits(spark: SparkSession, data_dir: str, out_dir: str | No
     instead of recomputing the splits.
     """
     out = out_dir or new_work_dir(spark, "make_experiment_splits")
-    path = write_parquet(experiment_splits(spark, data_dir), f"{out}/splits", partition_by=["split"])
-    written = spark.read.parquet(path)
-    return written.select("split", "user_id", "book_id", "is_read", "rating", "is_reviewed")
+    return splitting.write_experiment_splits(_log(spark, data_dir), out)
 
 
-def popularity_minimum_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_minimum_slice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How good are the 100 most popular unseen books for each validation reader?
 
     Raw log -> splits -> popularity pool from train and validation-observed
     rows -> each validation reader's first 100 unseen pool books -> evaluated
     against cleaned, relevant validation held-out rows.  One metric row.
     """
-    splits = splitting.experiment_splits(_log(spark, data_dir))
+    work = out_dir or new_work_dir(spark, "popularity_minimum_slice")
+    splits = splitting.write_experiment_splits(_log(spark, data_dir), work)
     pool = popular_books(splits.where(F.col("split").isin(splitting.TRAIN, splitting.VALIDATION_OBSERVED)), POOL_SIZE)
     observed = splits.where(F.col("split") == splitting.VALIDATION_OBSERVED).select("user_id", "book_id")
     lists = popularity_lists(pool, observed.select("user_id"), observed, POOL_SIZE, LIST_SIZE)

@@ -34,12 +34,6 @@ _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _FLAG = r"^[01]\z"
 
 
-def _clean_field(raw: Column) -> Column:
-    trimmed = F.regexp_replace(raw, r"^\s+|\s+\z", "")
-    quoted = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
-    return F.when(quoted, F.substring(trimmed, F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed)
-
-
 def _valid_id(field: Column) -> Column:
     # Compare digit strings without casting, so oversized ids cannot overflow.
     digits = F.regexp_replace(field, r"^0+", "")
@@ -54,15 +48,33 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (skipped, parsed, bad) and the five typed fields to each line.
 
     Keeps ``file_name``, ``line_no`` and the raw ``line``.  Typed fields are null
-    unless the line parsed.
+    unless the line parsed.  Each step is its own projection, so every regex
+    runs once per line (Catalyst keeps projections of non-trivial expressions
+    apart rather than inlining them into each use).
     """
-    body = F.regexp_replace(F.col("line"), r"\r\z", "")
-    header_text = F.regexp_replace(body, r"^\uFEFF", "")
-    parts = F.split(body, ",", -1)
-    fields = [_clean_field(F.get(parts, i)) for i in range(len(FIELDS))]
-    user, book, read, rating, reviewed = fields
+    base = lines.select(
+        "file_name", "line_no", "line", F.regexp_replace(F.col("line"), r"\r\z", "").alias("_body")
+    ).select(
+        "*",
+        F.split(F.col("_body"), ",", -1).alias("_parts"),
+        F.col("_body").rlike(r"^\s*\z").alias("_blank"),
+        (F.regexp_replace(F.col("_body"), r"^\uFEFF", "") == HEADER).alias("_header"),
+    )
+    trimmed = base.select(
+        "*", *[F.regexp_replace(F.get(F.col("_parts"), i), r"^\s+|\s+\z", "").alias(f"_t{i}") for i in range(len(FIELDS))]
+    )
+
+    def unquote(c: Column) -> Column:
+        quoted = (F.length(c) >= 2) & c.startswith('"') & c.endswith('"')
+        return F.when(quoted, F.substring(c, F.lit(2), F.length(c) - 2)).otherwise(c)
+
+    fields = trimmed.select(
+        "file_name", "line_no", "line", "_parts", "_blank", "_header",
+        *[unquote(F.col(f"_t{i}")).alias(name) for i, name in enumerate(FIELDS)],
+    )
+    user, book, read, rating, reviewed = (F.col(n) for n in FIELDS)
     parses = (
-        (F.size(parts) == len(FIELDS))
+        (F.size(F.col("_parts")) == len(FIELDS))
         & _valid_id(user)
         & _valid_id(book)
         & read.rlike(_FLAG)
@@ -70,17 +82,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         & ((rating == "") | rating.rlike(_DECIMAL))
     )
     status = (
-        F.when(body.rlike(r"^\s*\z"), F.lit("skipped"))
-        .when(header_text == HEADER, F.lit("skipped"))
+        F.when(F.col("_blank"), F.lit("skipped"))
+        .when(F.col("_header"), F.lit("skipped"))
         .when(parses, F.lit("parsed"))
         .otherwise(F.lit("bad"))
     )
-    ok = status == "parsed"
-    return lines.select(
+    judged = fields.select("*", status.alias("status"))
+    ok = F.col("status") == "parsed"
+    return judged.select(
         "file_name",
         "line_no",
         "line",
-        status.alias("status"),
+        "status",
         F.when(ok, user.cast("int")).alias("user_id"),
         F.when(ok, book.cast("int")).alias("book_id"),
         F.when(ok, read.cast("int")).alias("is_read"),
