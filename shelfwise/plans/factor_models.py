@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import als, candidates, evaluation, popularity, prepared, signals, splitting
+from shelfwise.operators import als, approx_topn, candidates, evaluation, popularity, prepared, signals, splitting
 from shelfwise.operators.als import AlsParams
 from shelfwise.plans.delivered_splits import prepared_inputs
 from shelfwise.session import new_work_dir
@@ -123,6 +123,17 @@ def als_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return als.top_n_for_users(model, readers, CANDIDATES)
 
 
+def approx_als_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 500 best books of each validation cohort reader, scoring only probed clusters."""
+    prep, model = _explicit_default(spark, data_dir)
+    readers = _part(prep, splitting.VALIDATION_OBSERVED).select("user_id").distinct()
+    users = model.userFactors.select(F.col("id").alias("user_id"), "features").join(readers, "user_id", "left_semi")
+    books = model.itemFactors.select(F.col("id").alias("book_id"), "features")
+    return approx_topn.approx_top_n(users, books, CANDIDATES).select(
+        F.col("user_id").cast("int").alias("user_id"), F.col("book_id").cast("int").alias("book_id"), "score"
+    )
+
+
 def recommend_unseen_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validation cohort reader's top 100 candidates not among their rated observed books."""
     prep, model = _explicit_default(spark, data_dir)

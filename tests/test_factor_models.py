@@ -122,3 +122,28 @@ def test_grid_search_resumes_without_refitting(spark, small_dir, tmp_path, monke
     monkeypatch.setattr(als, "fit_als", refuse)
     again = factor_models.grid_search_explicit(spark, small_dir, str(tmp_path))
     assert sorted(again.collect()) == sorted(rows)
+
+
+def test_approx_top_n_recall_and_exact_scores(spark, small_dir, explicit_factors):
+    from shelfwise.operators import approx_topn
+
+    users, books = explicit_factors
+    user_df = spark.createDataFrame([(u, v.tolist()) for u, v in users.items()], "user_id int, features array<double>")
+    book_df = spark.createDataFrame([(b, v.tolist()) for b, v in books.items()], "book_id int, features array<double>")
+    n = 20
+    got = {}
+    for r in approx_topn.approx_top_n(user_df, book_df, n=n, probe_factor=2).collect():
+        got.setdefault(r["user_id"], {})[r["book_id"]] = r["score"]
+    ids = list(books)
+    matrix = np.array([books[b] for b in ids])
+    recalls = []
+    for user, vec in users.items():
+        scores = dict(zip(ids, (matrix @ vec).tolist()))
+        top = sorted(scores.values(), reverse=True)[: min(n, len(ids))]
+        floor = top[-1]
+        returned = got.get(user, {})
+        assert len(returned) <= n
+        for book, score in returned.items():
+            assert abs(score - scores[book]) <= 1e-5 * max(1.0, abs(scores[book]))
+        recalls.append(sum(1 for s in returned.values() if s >= floor - 1e-6) / len(top))
+    assert sum(recalls) / len(recalls) >= 0.9
