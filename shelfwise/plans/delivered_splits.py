@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import evaluation, popularity, prepared, signals, split_checks, splitting
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
+from shelfwise.sources.views import register_split_views
 from shelfwise.sources.writers import write_parquet
 
 
@@ -71,6 +72,18 @@ def prepare_experiment_inputs(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(path).select("split", "user_id", "book_id", "rating", "is_read")
 
 
+def prepared_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct readers of each prepared split, queried in SQL over per-split views."""
+    names = [splitting.TRAIN, splitting.VALIDATION_OBSERVED, splitting.VALIDATION_HELDOUT,
+             splitting.TEST_OBSERVED, splitting.TEST_HELDOUT]
+    views = register_split_views(prepared_inputs(spark, data_dir), names, prefix="prepared_")
+    query = " UNION ALL ".join(
+        f"SELECT '{name}' AS split, count(*) AS rows, count(DISTINCT user_id) AS users FROM {view}"
+        for name, view in zip(names, views)
+    )
+    return spark.sql(query)
+
+
 def observed_heldout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort: readers with prepared observed rows, held-out rows, and both."""
     return prepared.observed_heldout_overlap(prepared_inputs(spark, data_dir))

@@ -144,3 +144,11 @@ POPULARITY_EVALUATION_SQL = f"""
 WITH {_BASELINE}, {_RELEVANT}, {per_user_metrics()}
 {summary("(SELECT * FROM (VALUES ('validation'), ('test')) f0(split))")}
 """
+
+PREPARED_SPLIT_SUMMARY_SQL = f"""
+WITH {_PREPARED}
+SELECT s.split, count(p.user_id) AS rows, count(DISTINCT p.user_id) AS users
+FROM (VALUES ('train'), ('validation_observed'), ('validation_heldout'), ('test_observed'), ('test_heldout')) s(split)
+LEFT JOIN prep p USING (split)
+GROUP BY s.split
+"""

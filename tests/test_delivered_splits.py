@@ -16,6 +16,7 @@ CASES = [
     (jobs.evaluation_cohorts, ref.EVALUATION_COHORTS_SQL),
     (jobs.prepared_inputs, ref.PREPARE_EXPERIMENT_INPUTS_SQL),
     (jobs.observed_heldout_overlap, ref.OBSERVED_HELDOUT_OVERLAP_SQL),
+    (jobs.prepared_split_summary, ref.PREPARED_SPLIT_SUMMARY_SQL),
     (jobs.tuning_training_set, ref.TUNING_TRAINING_SET_SQL),
     (jobs.final_training_set, ref.FINAL_TRAINING_SET_SQL),
     (jobs.relevant_heldout_pairs, ref.RELEVANT_HELDOUT_PAIRS_SQL),
