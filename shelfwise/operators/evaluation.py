@@ -66,9 +66,10 @@ def per_user_metrics(recs: DataFrame, relevant: DataFrame, k: int = K, group_col
     """
     top = recs.where(F.col("rank_order") <= k).select(*group_cols, "user_id", "book_id", "rank_order")
     list_users = top.select(*group_cols, "user_id").distinct()
-    truth_size = relevant.groupBy("split", "user_id").agg(F.countDistinct("book_id").alias("_t"))
+    truth = relevant.select("split", "user_id", "book_id").distinct()
+    truth_size = truth.groupBy("split", "user_id").agg(F.count(F.lit(1)).alias("_t"))
     hit_ranks = (
-        top.join(relevant.select("split", "user_id", "book_id").distinct(), ["user_id", "book_id"])
+        top.join(truth, ["user_id", "book_id"])
         .groupBy(*group_cols, "split", "user_id")
         .agg(F.array_sort(F.collect_list("rank_order")).alias("_ranks"))
     )

@@ -98,7 +98,10 @@ def observed_heldout_overlap(prepared: DataFrame) -> DataFrame:
 
 
 def prepared_summary(prepared: DataFrame) -> DataFrame:
-    """Rows and distinct readers per prepared split."""
-    return prepared.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("user_id").alias("users")
-    )
+    """Rows and distinct readers per prepared split.
+
+    Readers are counted per (split, reader) first, so no split's readers
+    gather in one task.
+    """
+    per_reader = prepared.groupBy("split", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_reader.groupBy("split").agg(F.sum("n").alias("rows"), F.count("user_id").alias("users"))

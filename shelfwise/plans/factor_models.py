@@ -18,6 +18,8 @@ and every scoring step is a distributed job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,9 @@ IMPLICIT = "implicit_als"
 COMBINED = "combined_als"
 GRID_COLUMNS = ["grid_id", "rank", "reg_param", "max_iter"]
 METRIC_COLUMNS = ["k", "num_eval_users", "mean_ap", "ndcg", "precision", "recall"]
+# Grid points fitted at the same time.  Small fits leave most of the cluster
+# idle, so a few run side by side; each is still a distributed job.
+PARALLEL_FITS = 4
 RESULT_SCHEMA = (
     "grid_id bigint, rank int, reg_param double, max_iter int, k int, num_eval_users bigint, "
     "mean_ap double, ndcg double, precision double, recall double"
@@ -162,10 +167,15 @@ def als_combined_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tuning
 
 
-def run_grid(prep: DataFrame, grid: list[dict], state_dir: str | None = None, k: int = K) -> DataFrame:
+def run_grid(
+    prep: DataFrame, grid: list[dict], state_dir: str | None = None, k: int = K, parallel_fits: int = PARALLEL_FITS
+) -> DataFrame:
     """Validation metrics for every grid point; finished points are kept in ``state_dir``.
 
-    Returns one row per point (``RESULT_SCHEMA``).
+    Points already in ``state_dir`` are not fitted again.  Up to
+    ``parallel_fits`` points are fitted concurrently from driver threads; each
+    point's result is the same as when fitted alone.  Returns one row per point
+    (``RESULT_SCHEMA``) in grid order.
     """
     spark = prep.sparkSession
     done: dict[int, dict] = {}
@@ -177,12 +187,8 @@ def run_grid(prep: DataFrame, grid: list[dict], state_dir: str | None = None, k:
     tuning = prepared.tuning_training_set(prep)
     observed = _part(prep, splitting.VALIDATION_OBSERVED)
     relevant = _relevant(prep, splitting.VALIDATION_HELDOUT, "validation")
-    results = []
-    for point in grid:
-        gid = int(point["grid_id"])
-        if gid in done:
-            results.append(done[gid])
-            continue
+
+    def evaluate_point(point: dict) -> dict:
         model = als.fit_als(tuning, _params(point))
         recs = recommend(model, observed.select("user_id"), observed, CANDIDATES, k)
         row = {c: point[c] for c in GRID_COLUMNS}
@@ -191,8 +197,15 @@ def run_grid(prep: DataFrame, grid: list[dict], state_dir: str | None = None, k:
         model.itemFactors.unpersist()
         if state_dir:
             one = spark.createDataFrame([tuple(row[c] for c in GRID_COLUMNS + METRIC_COLUMNS)], RESULT_SCHEMA)
-            write_parquet(one, f"{state_dir}/point={gid}")
-        results.append(row)
+            write_parquet(one, f"{state_dir}/point={int(point['grid_id'])}")
+        return row
+
+    todo = [p for p in grid if int(p["grid_id"]) not in done]
+    if todo:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(todo)))) as pool:
+            for point, row in zip(todo, pool.map(evaluate_point, todo)):
+                done[int(point["grid_id"])] = row
+    results = [done[int(p["grid_id"])] for p in grid]
     return spark.createDataFrame([tuple(r[c] for c in GRID_COLUMNS + METRIC_COLUMNS) for r in results], RESULT_SCHEMA)
 
 

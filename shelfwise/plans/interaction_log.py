@@ -14,7 +14,14 @@ from shelfwise.operators import interactions as ops
 from shelfwise.operators import splitting
 from shelfwise.operators.evaluation import K, per_user_metrics, relevant_from_clean, summarize
 from shelfwise.operators.interactions import clean_ratings
-from shelfwise.operators.popularity import LIST_SIZE, POOL_SIZE, approx_book_readers, popular_books, popularity_lists
+from shelfwise.operators.popularity import (
+    LIST_SIZE,
+    POOL_SIZE,
+    approx_book_readers,
+    book_readers,
+    popular_books,
+    popularity_lists,
+)
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 
@@ -57,9 +64,9 @@ def approx_readers_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_readers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct readers per book over the whole log."""
-    log = _log(spark, data_dir)
-    rows = log.where((F.col("is_read") == 1) & F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
-    return rows.groupBy("book_id").agg(F.countDistinct("user_id").alias("readers"))
+    return book_readers(_log(spark, data_dir)).select(
+        F.col("book_id").cast("bigint").alias("book_id"), F.col("readers").cast("bigint").alias("readers")
+    )
 
 
 def eligible_users(spark: SparkSession, data_dir: str) -> DataFrame:
