@@ -29,18 +29,59 @@ FIELDS = ["user_id", "book_id", "is_read", "rating", "is_reviewed"]
 # Largest valid id, 2^31 - 1.
 MAX_ID = "2147483647"
 
-_DIGITS = r"^[0-9]+\z"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
-_FLAG = r"^[01]\z"
+def at_most(limit: str) -> str:
+    """Regex for decimal numbers from 1 to ``limit``, leading zeros allowed.
 
-
-def _valid_id(field: Column) -> Column:
-    # Compare digit strings without casting, so oversized ids cannot overflow.
-    digits = F.regexp_replace(field, r"^0+", "")
+    Built by the usual digit-prefix rule: any shorter number with a non-zero
+    first digit, or a number of the same length that agrees with ``limit`` on
+    a prefix and is smaller in the next digit, or ``limit`` itself.
+    """
+    n = len(limit)
+    options = []
+    if n > 1:
+        options.append(f"[1-9][0-9]{{0,{n - 2}}}")
+    for i, digit in enumerate(limit):
+        low = 1 if i == 0 else 0
+        high = int(digit) - 1
+        if high >= low:
+            rest = n - i - 1
+            options.append(limit[:i] + f"[{low}-{high}]" + (f"[0-9]{{{rest}}}" if rest else ""))
+    options.append(limit)
+    return "0*(?:" + "|".join(options) + ")"
+
+
+# Characters that count as whitespace around a field (those of the regex class \s).
+_SPACE = " \t\n\u000b\f\r"
+_WS = r"[ \t\n\x0B\f\r]*"
+_ID_VALUE = at_most(MAX_ID)
+_ID = _WS + f'(?:"{_ID_VALUE}"|{_ID_VALUE})' + _WS
+_FLAG_FIELD = _WS + r'(?:"[01]"|[01])' + _WS
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
+_RATING_FIELD = _WS + f'(?:"(?:{_NUMBER})?"|(?:{_NUMBER})?)' + _WS
+# A data line with five valid fields (after dropping one trailing CR).
+VALID_LINE = "^" + ",".join([_ID, _ID, _FLAG_FIELD, _RATING_FIELD, _FLAG_FIELD]) + r"\z"
+
+
+def _field(parts: Column, i: int) -> Column:
+    """Field ``i`` trimmed and without one pair of enclosing quotes (for valid lines)."""
+    trimmed = F.trim(F.get(parts, i), F.lit(_SPACE))
+    quoted = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
+    return F.when(quoted, F.substring(trimmed, F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed)
+
+
+def line_status(line: Column) -> Column:
+    """``skipped``, ``parsed`` or ``bad`` for one raw line, from regular expressions alone.
+
+    Validity, including the id range, is one regular expression, so a filter
+    on the status stays cheap wherever Catalyst places it.
+    """
+    body = F.regexp_replace(line, r"\r\z", "")
+    blank = body.rlike(r"^[ \t\n\x0B\f\r]*\z")
+    header = F.regexp_replace(body, r"^\uFEFF", "") == HEADER
     return (
-        field.rlike(_DIGITS)
-        & (F.length(digits) >= 1)
-        & ((F.length(digits) < 10) | ((F.length(digits) == 10) & (digits <= F.lit(MAX_ID))))
+        F.when(blank | header, F.lit("skipped"))
+        .when(body.rlike(VALID_LINE), F.lit("parsed"))
+        .otherwise(F.lit("bad"))
     )
 
 
@@ -48,57 +89,24 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (skipped, parsed, bad) and the five typed fields to each line.
 
     Keeps ``file_name``, ``line_no`` and the raw ``line``.  Typed fields are null
-    unless the line parsed.  Each step is its own projection, so every regex
-    runs once per line (Catalyst keeps projections of non-trivial expressions
-    apart rather than inlining them into each use).
+    unless the line parsed; they are cut out with plain string functions once
+    the line is known to be valid.
     """
-    base = lines.select(
-        "file_name", "line_no", "line", F.regexp_replace(F.col("line"), r"\r\z", "").alias("_body")
-    ).select(
-        "*",
-        F.split(F.col("_body"), ",", -1).alias("_parts"),
-        F.col("_body").rlike(r"^\s*\z").alias("_blank"),
-        (F.regexp_replace(F.col("_body"), r"^\uFEFF", "") == HEADER).alias("_header"),
-    )
-    trimmed = base.select(
-        "*", *[F.regexp_replace(F.get(F.col("_parts"), i), r"^\s+|\s+\z", "").alias(f"_t{i}") for i in range(len(FIELDS))]
-    )
-
-    def unquote(c: Column) -> Column:
-        quoted = (F.length(c) >= 2) & c.startswith('"') & c.endswith('"')
-        return F.when(quoted, F.substring(c, F.lit(2), F.length(c) - 2)).otherwise(c)
-
-    fields = trimmed.select(
-        "file_name", "line_no", "line", "_parts", "_blank", "_header",
-        *[unquote(F.col(f"_t{i}")).alias(name) for i, name in enumerate(FIELDS)],
-    )
-    user, book, read, rating, reviewed = (F.col(n) for n in FIELDS)
-    parses = (
-        (F.size(F.col("_parts")) == len(FIELDS))
-        & _valid_id(user)
-        & _valid_id(book)
-        & read.rlike(_FLAG)
-        & reviewed.rlike(_FLAG)
-        & ((rating == "") | rating.rlike(_DECIMAL))
-    )
-    status = (
-        F.when(F.col("_blank"), F.lit("skipped"))
-        .when(F.col("_header"), F.lit("skipped"))
-        .when(parses, F.lit("parsed"))
-        .otherwise(F.lit("bad"))
+    judged = lines.select("file_name", "line_no", "line", line_status(F.col("line")).alias("status"))
+    parts = F.split(F.regexp_replace(F.col("line"), r"\r\z", ""), ",", -1)
+    fields = judged.select("*", F.when(F.col("status") == "parsed", parts).alias("_parts")).select(
+        "file_name", "line_no", "line", "status", *[_field(F.col("_parts"), i).alias(f"_{n}") for i, n in enumerate(FIELDS)]
     )
-    judged = fields.select("*", status.alias("status"))
-    ok = F.col("status") == "parsed"
-    return judged.select(
+    return fields.select(
         "file_name",
         "line_no",
         "line",
         "status",
-        F.when(ok, user.cast("int")).alias("user_id"),
-        F.when(ok, book.cast("int")).alias("book_id"),
-        F.when(ok, read.cast("int")).alias("is_read"),
-        F.when(ok & (rating != ""), rating.cast("float")).alias("rating"),
-        F.when(ok, reviewed.cast("int")).alias("is_reviewed"),
+        F.col("_user_id").cast("int").alias("user_id"),
+        F.col("_book_id").cast("int").alias("book_id"),
+        F.col("_is_read").cast("int").alias("is_read"),
+        F.when(F.col("_rating") != "", F.col("_rating").cast("float")).alias("rating"),
+        F.col("_is_reviewed").cast("int").alias("is_reviewed"),
     )
 
 

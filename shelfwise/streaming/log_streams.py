@@ -61,12 +61,13 @@ def dataset_stats_stream(spark: SparkSession, source: str, work: str, max_files:
 
     run_available(counts, f"{work}/checkpoint", publish, output_mode="complete")
     published = read_batches(spark, out, "kind string, n bigint")
-    latest = published.where(F.col("batch") == published.agg(F.max("batch")).first()[0]) if published.take(1) else published
-    pivot = latest.agg(
+    # Complete mode republishes the whole (three-row) result, so the newest batch is the answer.
+    last = published.agg(F.max("batch")).first()[0]
+    latest = published.where(F.col("batch") == last) if last is not None else published
+    return latest.agg(
         *[F.coalesce(F.max(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("bigint").alias(c)
           for k, c in (("rows", "rows"), ("users", "distinct_users"), ("books", "distinct_books"))]
     )
-    return pivot
 
 
 def streaming_dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
