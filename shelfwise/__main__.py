@@ -24,7 +24,7 @@ def main() -> None:
     args = parser.parse_args()
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"shelfwise.{module_name}"), function_name)
-    spark = SparkSession.builder.appName(f"shelfwise {args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"shelfwise {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -147,3 +147,20 @@ def test_approx_top_n_recall_and_exact_scores(spark, small_dir, explicit_factors
             assert abs(score - scores[book]) <= 1e-5 * max(1.0, abs(scores[book]))
         recalls.append(sum(1 for s in returned.values() if s >= floor - 1e-6) / len(top))
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_model_comparison_popularity_rows_are_exact(spark, small_dir, tmp_path):
+    from shelfwise.plans import factor_models_sql
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck_for
+
+    table = factor_models.model_comparison(spark, small_dir, str(tmp_path))
+    rows = table.collect()
+    assert {(r["model"], r["split"]) for r in rows} == {
+        (m, s) for m in ("popularity", "explicit_als", "implicit_als", "combined_als") for s in ("validation", "test")
+    }
+    for r in rows:
+        for m in ("mean_ap", "ndcg", "precision", "recall"):
+            assert 0.0 <= r[m] <= 1.0
+    want = duck_for(small_dir).execute(factor_models_sql.POPULARITY_COMPARISON_ROWS_SQL).fetchall()
+    assert_same_rows(table.where(F.col("model") == "popularity"), want)
