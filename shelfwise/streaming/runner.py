@@ -8,6 +8,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_COLUMN = "batch"
+# State of de-duplications and keyed counts grows with the data; RocksDB keeps
+# it on local disk with incremental checkpoints instead of in executor memory.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def batch_path(base: str, batch_id: int) -> str:
@@ -40,8 +44,13 @@ def run_available(
     """Process everything that has arrived, then stop (``availableNow`` trigger).
 
     Progress and operator state live in ``checkpoint``; calling again with the
-    same folder continues where the last run committed.
+    same folder continues where the last run committed.  Unless the session
+    names a state store, the RocksDB store is used (a restarted query keeps the
+    store recorded in its checkpoint).
     """
+    spark = stream.sparkSession
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
