@@ -187,9 +187,11 @@ def run_grid(
     tuning = prepared.tuning_training_set(prep)
     observed = _part(prep, splitting.VALIDATION_OBSERVED)
     relevant = _relevant(prep, splitting.VALIDATION_HELDOUT, "validation")
+    todo = [p for p in grid if int(p["grid_id"]) not in done]
+    blocks = als.suggested_blocks(tuning) if todo else 1
 
     def evaluate_point(point: dict) -> dict:
-        model = als.fit_als(tuning, _params(point))
+        model = als.fit_als(tuning, _params(point), blocks=blocks)
         recs = recommend(model, observed.select("user_id"), observed, CANDIDATES, k)
         row = {c: point[c] for c in GRID_COLUMNS}
         row.update(score_lists(recs, relevant, "validation", k))
@@ -200,7 +202,6 @@ def run_grid(
             write_parquet(one, f"{state_dir}/point={int(point['grid_id'])}")
         return row
 
-    todo = [p for p in grid if int(p["grid_id"]) not in done]
     if todo:
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(todo)))) as pool:
             for point, row in zip(todo, pool.map(evaluate_point, todo)):
