@@ -168,46 +168,57 @@ def als_combined_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_grid(
-    prep: DataFrame, grid: list[dict], state_dir: str | None = None, k: int = K, parallel_fits: int = PARALLEL_FITS
+    prep: DataFrame, grid: list[dict], state_dir: str, k: int = K, parallel_fits: int = PARALLEL_FITS
 ) -> DataFrame:
-    """Validation metrics for every grid point; finished points are kept in ``state_dir``.
-
-    Points already in ``state_dir`` are not fitted again.  Up to
-    ``parallel_fits`` points are fitted concurrently from driver threads; each
-    point's result is the same as when fitted alone.  Returns one row per point
-    (``RESULT_SCHEMA``) in grid order.
+    """Validation metrics for every grid point; returns one row per point (``RESULT_SCHEMA``) in grid order.
+
+    Each point's validation lists are written to ``state_dir`` as soon as its
+    fit finishes, and points whose lists are already there are not fitted
+    again, so a stopped search resumes where it was.  Up to ``parallel_fits``
+    points are fitted concurrently from driver threads (each result is the
+    same as when fitted alone).  All points are then scored in one pass, with
+    the grid id as a grouping key.
     """
     spark = prep.sparkSession
-    done: dict[int, dict] = {}
-    if state_dir:
-        try:
-            done = {r["grid_id"]: r.asDict() for r in spark.read.schema(RESULT_SCHEMA).parquet(state_dir).collect()}
-        except AnalysisException:
-            done = {}
+    lists_dir = f"{state_dir}/lists"
+    lists_schema = "user_id int, book_id int, score float, rank_order int, point bigint"
+    try:
+        finished = {r["point"] for r in spark.read.schema(lists_schema).parquet(lists_dir).select("point").distinct().collect()}
+    except AnalysisException:
+        finished = set()
     tuning = prepared.tuning_training_set(prep)
     observed = _part(prep, splitting.VALIDATION_OBSERVED)
-    relevant = _relevant(prep, splitting.VALIDATION_HELDOUT, "validation")
-    todo = [p for p in grid if int(p["grid_id"]) not in done]
+    todo = [p for p in grid if int(p["grid_id"]) not in finished]
     blocks = als.suggested_blocks(tuning) if todo else 1
 
-    def evaluate_point(point: dict) -> dict:
+    def fit_point(point: dict) -> None:
         model = als.fit_als(tuning, _params(point), blocks=blocks)
         recs = recommend(model, observed.select("user_id"), observed, CANDIDATES, k)
-        row = {c: point[c] for c in GRID_COLUMNS}
-        row.update(score_lists(recs, relevant, "validation", k))
+        write_parquet(recs, f"{lists_dir}/point={int(point['grid_id'])}")
         model.userFactors.unpersist()
         model.itemFactors.unpersist()
-        if state_dir:
-            one = spark.createDataFrame([tuple(row[c] for c in GRID_COLUMNS + METRIC_COLUMNS)], RESULT_SCHEMA)
-            write_parquet(one, f"{state_dir}/point={int(point['grid_id'])}")
-        return row
 
     if todo:
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(todo)))) as pool:
-            for point, row in zip(todo, pool.map(evaluate_point, todo)):
-                done[int(point["grid_id"])] = row
-    results = [done[int(p["grid_id"])] for p in grid]
-    return spark.createDataFrame([tuple(r[c] for c in GRID_COLUMNS + METRIC_COLUMNS) for r in results], RESULT_SCHEMA)
+            list(pool.map(fit_point, todo))
+
+    lists = spark.read.schema(lists_schema).parquet(lists_dir).withColumnRenamed("point", "grid_id")
+    relevant = _relevant(prep, splitting.VALIDATION_HELDOUT, "validation")
+    per_user = evaluation.per_user_metrics(lists, relevant, k, group_cols=("grid_id",))
+    params = spark.createDataFrame(
+        [(int(p["grid_id"]), int(p["rank"]), float(p["reg_param"]), int(p["max_iter"])) for p in grid],
+        "grid_id bigint, rank int, reg_param double, max_iter int",
+    )
+    frame = params.select("grid_id", F.lit("validation").alias("split"))
+    scores = {r["grid_id"]: r.asDict() for r in evaluation.summarize(per_user, frame, k).collect()}
+    rows = []
+    for p in grid:
+        score = scores[int(p["grid_id"])]
+        rows.append(
+            (int(p["grid_id"]), int(p["rank"]), float(p["reg_param"]), int(p["max_iter"]))
+            + tuple(score[c] for c in METRIC_COLUMNS)
+        )
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
 def best_point(results: DataFrame) -> dict:
