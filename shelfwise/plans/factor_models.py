@@ -339,18 +339,25 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
         lists.append(pop.select(F.lit("popularity").alias("model"), F.lit(s).alias("list_split"), "user_id", "book_id", "rank_order"))
 
     best = best_point(run_grid(prep, grid_points(spark, data_dir, EXPLICIT), f"{work}/grid_state"))
-    fits = {
-        (EXPLICIT, "validation"): als.fit_als(prepared.tuning_training_set(prep), _params(best)),
-        (EXPLICIT, "test"): als.fit_als(prepared.final_training_set(prep), _params(best)),
-    }
+    # Each fitted model scores the cohorts it serves in one pass; the cohort
+    # tag then picks each reader's seen set.
     implicit_model = _implicit_fit(spark, data_dir, IMPLICIT, signals.implicit_signal(rows))[1]
     combined_model = _implicit_fit(spark, data_dir, COMBINED, signals.combined_signal(rows))[1]
-    for s in observed:
-        fits[(IMPLICIT, s)] = implicit_model
-        fits[(COMBINED, s)] = combined_model
-    for (name, s), model in fits.items():
-        recs = recommend(model, readers[s], seen[s], CANDIDATES, K)
-        lists.append(recs.select(F.lit(name).alias("model"), F.lit(s).alias("list_split"), "user_id", "book_id", "rank_order"))
+    served = [
+        (EXPLICIT, ["validation"], als.fit_als(prepared.tuning_training_set(prep), _params(best))),
+        (EXPLICIT, ["test"], als.fit_als(prepared.final_training_set(prep), _params(best))),
+        (IMPLICIT, ["validation", "test"], implicit_model),
+        (COMBINED, ["validation", "test"], combined_model),
+    ]
+    all_seen = seen["validation"].withColumn("list_split", F.lit("validation")).unionByName(
+        seen["test"].withColumn("list_split", F.lit("test"))
+    )
+    for name, splits_served, model in served:
+        members = cohorts.where(F.col("split").isin(*splits_served)).select("user_id", F.col("split").alias("list_split"))
+        cands = als.top_n_for_users(model, members, CANDIDATES).join(F.broadcast(members), "user_id")
+        unseen = cands.join(all_seen, ["list_split", "user_id", "book_id"], "left_anti")
+        recs = candidates.top_k_per_user(unseen, K, group_cols=("list_split",))
+        lists.append(recs.select(F.lit(name).alias("model"), "list_split", "user_id", "book_id", "rank_order"))
 
     all_lists = lists[0]
     for extra in lists[1:]:
