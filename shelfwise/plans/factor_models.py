@@ -108,29 +108,27 @@ def _relevant(prep: DataFrame, heldout_split: str, tag: str) -> DataFrame:
 # ---------------------------------------------------------------- single fits
 
 
-def als_explicit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explicit factors (rank 5, reg 0.1, 5 rounds, seed 42) fitted on the tuning training rows."""
-    tuning = prepared.tuning_training_set(prepared_inputs(spark, data_dir))
-    model = als.fit_als(tuning, AlsParams(rank=5, reg_param=0.1, max_iter=5))
-    return als.factor_table(model)
-
-
-def _explicit_default(spark: SparkSession, data_dir: str):
-    prep = prepared_inputs(spark, data_dir)
+def _explicit_default(spark: SparkSession, data_dir: str, out_dir: str | None, job: str):
+    prep = write_prepared(spark, data_dir, out_dir or new_work_dir(spark, job))
     model = als.fit_als(prepared.tuning_training_set(prep), AlsParams(rank=5, reg_param=0.1, max_iter=5))
     return prep, model
 
 
-def als_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_explicit_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Explicit factors (rank 5, reg 0.1, 5 rounds, seed 42) fitted on the tuning training rows."""
+    return als.factor_table(_explicit_default(spark, data_dir, out_dir, "als_explicit_fit")[1])
+
+
+def als_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 500 best-scoring books of each validation cohort reader under the explicit model."""
-    prep, model = _explicit_default(spark, data_dir)
+    prep, model = _explicit_default(spark, data_dir, out_dir, "als_candidates")
     readers = _part(prep, splitting.VALIDATION_OBSERVED).select("user_id")
     return als.top_n_for_users(model, readers, CANDIDATES)
 
 
-def approx_als_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_als_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """About the 500 best books of each validation cohort reader, scoring only probed clusters."""
-    prep, model = _explicit_default(spark, data_dir)
+    prep, model = _explicit_default(spark, data_dir, out_dir, "approx_als_candidates")
     readers = _part(prep, splitting.VALIDATION_OBSERVED).select("user_id").distinct()
     users = model.userFactors.select(F.col("id").alias("user_id"), "features").join(readers, "user_id", "left_semi")
     books = model.itemFactors.select(F.col("id").alias("book_id"), "features")
@@ -139,9 +137,9 @@ def approx_als_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recommend_unseen_als(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_unseen_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each validation cohort reader's top 100 candidates not among their rated observed books."""
-    prep, model = _explicit_default(spark, data_dir)
+    prep, model = _explicit_default(spark, data_dir, out_dir, "recommend_unseen_als")
     observed = _part(prep, splitting.VALIDATION_OBSERVED)
     return recommend(model, observed.select("user_id"), observed)
 
