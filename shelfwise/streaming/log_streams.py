@@ -38,35 +38,36 @@ def table_glob(data_dir: str, name: str) -> str:
 def dataset_stats_stream(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Rows, distinct readers and distinct books of everything arrived so far.
 
-    Readers and books go through one streaming de-duplication on (kind, id),
-    then a per-kind count; rows are counted without de-duplication.  The
-    three-row result is republished whole each batch (complete mode).
+    The stream keeps a row count per reader id, per book id and one for all
+    rows, as a keyed aggregation: each task combines its rows before the
+    state shuffle, so a reader or book holding a large share of the log adds
+    one row per task, not all of its rows.  Each batch publishes the keys it
+    changed; the figures are the number of distinct published reader and book
+    keys and the largest published row count.
     """
     log = _source(spark, INTERACTIONS_SCHEMA, source, max_files)
-    ids = log.select(
+    tagged = log.select(
         F.explode(
             F.array(
+                F.struct(F.lit("rows").alias("kind"), F.lit(None).cast("bigint").alias("key")),
                 F.struct(F.lit("users").alias("kind"), F.col("user_id").alias("key")),
                 F.struct(F.lit("books").alias("kind"), F.col("book_id").alias("key")),
             )
         ).alias("t")
     ).select("t.*")
-    distinct_ids = ids.where(F.col("key").isNotNull()).dropDuplicates(["kind", "key"])
-    rows = log.select(F.lit("rows").alias("kind"), F.lit(None).cast("bigint").alias("key"))
-    counts = distinct_ids.unionByName(rows).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
-    out = f"{work}/counts"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-
-    run_available(counts, f"{work}/checkpoint", publish, output_mode="complete")
-    published = read_batches(spark, out, "kind string, n bigint")
-    # Complete mode republishes the whole (three-row) result, so the newest batch is the answer.
-    last = published.agg(F.max("batch")).first()[0]
-    latest = published.where(F.col("batch") == last) if last is not None else published
-    return latest.agg(
-        *[F.coalesce(F.max(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("bigint").alias(c)
-          for k, c in (("rows", "rows"), ("users", "distinct_users"), ("books", "distinct_books"))]
+    counts = (
+        tagged.where((F.col("kind") == "rows") | F.col("key").isNotNull())
+        .groupBy("kind", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    out = f"{work}/changes"
+    run_available(counts, f"{work}/checkpoint", lambda b, i: write_batch(b, out, i), output_mode="update")
+    changes = read_batches(spark, out, "kind string, key bigint, n bigint")
+    keys = changes.groupBy("kind", "key").agg(F.max("n").alias("n"))
+    return keys.agg(
+        F.coalesce(F.max(F.when(F.col("kind") == "rows", F.col("n"))), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.when(F.col("kind") == "users", True)).cast("bigint").alias("distinct_users"),
+        F.count(F.when(F.col("kind") == "books", True)).cast("bigint").alias("distinct_books"),
     )
 
 
@@ -81,22 +82,22 @@ def streaming_dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_readers_stream(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Distinct readers per book (``is_read = 1``) over everything arrived so far.
 
-    State: the distinct (book, reader) pairs and a count per book.  Each batch
-    publishes the books whose count changed; a book's current count is its
-    largest published count.
+    The stream keeps a row count per (book, reader) pair -- combined within
+    each task first, so repeated rows of a hot pair cost one row per task --
+    and publishes the pairs each batch changed.  A book's readers are its
+    distinct published pairs, counted in two steps so a hot book spreads.
     """
     log = _source(spark, INTERACTIONS_SCHEMA, source, max_files)
     pairs = (
         log.where((F.col("is_read") == 1) & F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
-        .select("book_id", "user_id")
-        .dropDuplicates(["book_id", "user_id"])
+        .groupBy("book_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    counts = pairs.groupBy("book_id").agg(F.count(F.lit(1)).alias("readers"))
     out = f"{work}/changes"
-    run_available(counts, f"{work}/checkpoint", lambda b, i: write_batch(b, out, i), output_mode="update")
-    return read_batches(spark, out, "book_id bigint, readers bigint").groupBy("book_id").agg(
-        F.max("readers").alias("readers")
-    )
+    run_available(pairs, f"{work}/checkpoint", lambda b, i: write_batch(b, out, i), output_mode="update")
+    changes = read_batches(spark, out, "book_id bigint, user_id bigint, n bigint")
+    distinct_pairs = changes.select("book_id", "user_id").distinct()
+    return distinct_pairs.groupBy("book_id").agg(F.count(F.lit(1)).alias("readers"))
 
 
 def streaming_book_readers(spark: SparkSession, data_dir: str) -> DataFrame:
