@@ -173,12 +173,61 @@ def streaming_user_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaned ratings
 
 
+CLEAN_SCHEMA = "user_id int, book_id int, rating float, is_read int"
+# Upsert batches that may pile up before they are folded into a new base table.
+COMPACT_AFTER = 16
+
+
+def _best_per_pair(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("user_id", "book_id")
+        .agg(F.max(F.struct("rating", "is_read")).alias("best"))
+        .select("user_id", "book_id", "best.rating", "best.is_read")
+    )
+
+
+def stored_clean_ratings(spark: SparkSession, work: str) -> DataFrame:
+    """The stored cleaned table: the newest base table merged with the upserts after it.
+
+    The base is a full table written at batch N (``base/upto=N``); upserts are
+    the per-batch changed pairs (``upserts/batch=M``).  A pair's value is the
+    best of its base row and later upserts -- values only improve, so the best
+    is the newest.
+    """
+    upto = read_batches(spark, f"{work}/base", CLEAN_SCHEMA, "upto").agg(F.max("upto")).first()[0]
+    upserts = read_batches(spark, f"{work}/upserts", CLEAN_SCHEMA)
+    if upto is None:
+        return _best_per_pair(upserts)
+    base = spark.read.schema(CLEAN_SCHEMA).parquet(f"{work}/base/upto={upto}")
+    later = upserts.where(F.col("batch") > upto).select(*base.columns)
+    return _best_per_pair(base.unionByName(later))
+
+
+def compact_clean_ratings(spark: SparkSession, work: str) -> None:
+    """Fold every published upsert into a new base table when enough have piled up.
+
+    The new base is written beside the old one under the newest batch id;
+    readers switch to it once it is complete, and a half-written base is
+    never read (its folder has no data files until the write commits).
+    """
+    upserts = read_batches(spark, f"{work}/upserts", CLEAN_SCHEMA)
+    newest = upserts.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return
+    upto = read_batches(spark, f"{work}/base", CLEAN_SCHEMA, "upto").agg(F.max("upto")).first()[0]
+    pending = upserts.where(F.col("batch") > (upto if upto is not None else -1)).select("batch").distinct().count()
+    if pending >= COMPACT_AFTER:
+        stored_clean_ratings(spark, work).write.mode("overwrite").parquet(f"{work}/base/upto={newest}")
+
+
 def clean_ratings_stream(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """The cleaned ratings table, upserted by (reader, book) as rows arrive.
 
-    The state store holds each pair's best (rating, is_read); each batch
-    writes the pairs it changed, and the table is each pair's best published
-    value -- the same as cleaning the whole log at once, in any arrival order.
+    The state store holds each pair's best (rating, is_read), combined within
+    each task before the state shuffle; each batch upserts the pairs it
+    changed into the stored table (merge-on-read, see ``stored_clean_ratings``),
+    which is compacted into a new base every ``COMPACT_AFTER`` batches.  The
+    result equals cleaning the whole log at once, in any arrival order.
     """
     log = _source(spark, INTERACTIONS_SCHEMA, source, max_files)
     best = (
@@ -189,12 +238,8 @@ def clean_ratings_stream(spark: SparkSession, source: str, work: str, max_files:
     )
     out = f"{work}/upserts"
     run_available(best, f"{work}/checkpoint", lambda b, i: write_batch(b, out, i), output_mode="update")
-    upserts = read_batches(spark, out, "user_id int, book_id int, rating float, is_read int")
-    return (
-        upserts.groupBy("user_id", "book_id")
-        .agg(F.max(F.struct("rating", "is_read")).alias("best"))
-        .select("user_id", "book_id", "best.rating", "best.is_read")
-    )
+    compact_clean_ratings(spark, work)
+    return stored_clean_ratings(spark, work)
 
 
 def incremental_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,15 +23,15 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(base, batch_id))
 
 
-def read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, base: str, schema: str, column: str = BATCH_COLUMN) -> DataFrame:
     """All published batches of ``base`` (an empty frame before the first one).
 
-    ``schema`` lists the data columns; the batch id comes back as ``batch``.
+    ``schema`` lists the data columns; the batch id comes back as ``column``.
     """
     try:
-        return spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(base)
+        return spark.read.schema(f"{schema}, {column} bigint").parquet(base)
     except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
+        return spark.createDataFrame([], f"{schema}, {column} bigint")
 
 
 def run_available(

@@ -90,3 +90,17 @@ def test_csv_stream_equals_batch_after_restart_and_replay(spark, small_dir, tmp_
     rows, bad = log_streams.ingest_csv_stream(spark, staging, work, max_files=1)
     assert as_bag(rows.collect()) == want_rows
     assert as_bag(bad.collect()) == want_bad
+
+
+def test_clean_ratings_compaction_keeps_the_table(spark, small_dir, tmp_path, monkeypatch):
+    staging, work = str(tmp_path / "in"), str(tmp_path / "work")
+    files = _chunks(os.path.join(small_dir, "interactions.parquet"), staging, 5)
+    monkeypatch.setattr(log_streams, "COMPACT_AFTER", 2)
+    want = as_bag(interaction_log.clean_ratings_table(spark, small_dir).collect())
+    for f in files[:3]:
+        _arrive(f)
+    log_streams.clean_ratings_stream(spark, staging, work, max_files=1)
+    assert os.path.isdir(os.path.join(work, "base"))
+    for f in files[3:]:
+        _arrive(f)
+    assert as_bag(log_streams.clean_ratings_stream(spark, staging, work, max_files=1).collect()) == want
