@@ -86,16 +86,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of arriving Parquet files.
-
-    The table may be one file or a folder of files; a glob keeps the file
-    source happy with either shape.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(data_dir, name)
-    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
