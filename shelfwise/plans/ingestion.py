@@ -15,6 +15,10 @@ from shelfwise.sources.tables import read_table
 from shelfwise.sources.writers import write_parquet
 
 TYPED_COLUMNS = ["file_name", "line_no", "user_id", "book_id", "is_read", "rating", "is_reviewed"]
+# Declared schema of the typed interaction table.
+TYPED_SCHEMA = (
+    "file_name string, line_no bigint, user_id int, book_id int, is_read int, rating float, is_reviewed int"
+)
 
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +44,4 @@ def ingest_interaction_csv(spark: SparkSession, data_dir: str, out_dir: str | No
     classified = classified_lines(spark, data_dir)
     typed = write_parquet(csv_lines.parsed_rows(classified), f"{out}/interactions")
     write_parquet(csv_lines.quarantined_lines(classified), f"{out}/quarantine")
-    return spark.read.parquet(typed).select(*TYPED_COLUMNS)
+    return spark.read.schema(TYPED_SCHEMA).parquet(typed)
