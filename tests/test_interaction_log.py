@@ -53,3 +53,26 @@ def test_approx_book_readers_within_bounds(spark, request, folder):
     assert set(approx) == set(exact)
     for book, n in exact.items():
         assert abs(approx[book] - n) <= max(2, 0.03 * n)
+
+
+def test_sketch_estimates_hold_for_large_counts(spark):
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators import interactions, popularity
+
+    # Made up for the test: one very popular book read by 300,000 readers, plus small ones.
+    big = spark.range(300_000).select(
+        F.col("id").alias("user_id"), F.lit(1).cast("long").alias("book_id"), F.lit(1).alias("is_read")
+    )
+    small = spark.range(1000).select(
+        (F.col("id") % 50).alias("user_id"), (F.col("id") % 7 + 2).alias("book_id"), F.lit(1).alias("is_read")
+    )
+    log = big.unionByName(small).withColumn("rating", F.lit(None).cast("float"))
+    readers = {r["book_id"]: r["readers"] for r in popularity.approx_book_readers(log).collect()}
+    assert abs(readers[1] - 300_000) <= 0.03 * 300_000
+    for book in range(2, 9):
+        assert abs(readers[book] - 50) <= 2
+    stats = interactions.approx_dataset_stats(log).first()
+    assert stats["rows"] == 301_000
+    assert abs(stats["distinct_users"] - 300_000) <= 0.02 * 300_000
+    assert abs(stats["distinct_books"] - 8) <= 0.02 * 8 + 1e-9
