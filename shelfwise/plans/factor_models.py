@@ -287,17 +287,29 @@ def explicit_als_experiment(spark: SparkSession, data_dir: str, out_dir: str | N
     return results.select(*stage, "*").unionByName(test_row.select(F.lit("test").alias("stage"), "*"))
 
 
-def recommend_all_users_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def recommend_all_users_als(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, approximate: bool = False
+) -> DataFrame:
     """Top 100 unseen books for every reader with a vector, from the best point refit on the final set.
 
-    Written as Parquet; returns the written table.
+    With ``approximate``, candidates come from the cluster-pruned top-n
+    (``operators.approx_topn``) instead of scoring every book, for catalogs
+    too large to score exhaustively.  Written as Parquet; returns the written
+    table.
     """
     work = out_dir or new_work_dir(spark, "recommend_all_users_als")
     prep = write_prepared(spark, data_dir, work)
     best = best_point(run_grid(prep, grid_points(spark, data_dir, EXPLICIT), f"{work}/grid_state"))
     final = prepared.final_training_set(prep)
     model = als.fit_als(final, _params(best))
-    cands = als.top_n_for_all_users(model, CANDIDATES)
+    if approximate:
+        users = model.userFactors.select(F.col("id").alias("user_id"), "features")
+        books = model.itemFactors.select(F.col("id").alias("book_id"), "features")
+        cands = approx_topn.approx_top_n(users, books, CANDIDATES).select(
+            F.col("user_id").cast("int").alias("user_id"), F.col("book_id").cast("int").alias("book_id"), "score"
+        )
+    else:
+        cands = als.top_n_for_all_users(model, CANDIDATES)
     recs = candidates.top_k_per_user(candidates.exclude_seen(cands, final), K).select(
         "user_id", "book_id", "score", "rank_order"
     )

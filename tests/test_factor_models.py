@@ -164,3 +164,21 @@ def test_model_comparison_popularity_rows_are_exact(spark, small_dir, tmp_path):
             assert 0.0 <= r[m] <= 1.0
     want = duck_for(small_dir).execute(factor_models_sql.POPULARITY_COMPARISON_ROWS_SQL).fetchall()
     assert_same_rows(table.where(F.col("model") == "popularity"), want)
+
+
+def test_all_user_recommendations_laws(spark, small_dir, tmp_path):
+    recs = factor_models.recommend_all_users_als(spark, small_dir, str(tmp_path / "exact"))
+    approx = factor_models.recommend_all_users_als(spark, small_dir, str(tmp_path / "approx"), approximate=True)
+    final = delivered_splits.prepared_inputs(spark, small_dir).where(F.col("split") != "validation_heldout").where(
+        F.col("split") != "test_heldout"
+    )
+    for table in (recs, approx):
+        assert table.join(final, ["user_id", "book_id"]).count() == 0
+        lists = {}
+        for r in table.collect():
+            lists.setdefault(r["user_id"], []).append((r["rank_order"], r["score"]))
+        for items in lists.values():
+            items.sort()
+            assert [i for i, _ in items] == list(range(1, len(items) + 1))
+            assert all(a[1] >= b[1] for a, b in zip(items, items[1:]))
+    assert recs.select("user_id").distinct().count() == approx.select("user_id").distinct().count()
