@@ -34,6 +34,11 @@ VALIDATION_HELDOUT = "validation_heldout"
 TEST_OBSERVED = "test_observed"
 TEST_HELDOUT = "test_heldout"
 SPLIT_NAMES = [TRAIN, VALIDATION_OBSERVED, VALIDATION_HELDOUT, TEST_OBSERVED, TEST_HELDOUT]
+# A reader with more log rows than this is "hot": joins keyed on the reader
+# take such readers through a broadcast instead of a shuffle.
+HOT_READER_ROWS = 5_000_000
+# Hot-reader tables up to this many rows are broadcast.
+MAX_BROADCAST_READERS = 100_000
 
 
 def eligible_users(raw: DataFrame, min_reads: int = MIN_READS) -> DataFrame:
@@ -50,6 +55,41 @@ def eligible_users(raw: DataFrame, min_reads: int = MIN_READS) -> DataFrame:
     )
 
 
+def reader_groups(raw: DataFrame, min_reads: int = MIN_READS, seed: int = SPLIT_SEED) -> DataFrame:
+    """Eligible readers with their group (train, validation, test) and their number of log rows.
+
+    ``rows`` counts every log row of the reader (with a book or not); it lets
+    joins keyed on the reader treat hot readers apart.
+    """
+    per_reader = (
+        raw.where(F.col("user_id").isNotNull())
+        .groupBy(F.col("user_id").cast("int").alias("user_id"))
+        .agg(F.count(F.when(F.col("is_read") == 1, True)).alias("read_rows"), F.count(F.lit(1)).alias("rows"))
+        .where(F.col("read_rows") >= min_reads)
+    )
+    return per_reader.select("user_id", split_of_user(F.col("user_id"), seed).alias("split"), "rows")
+
+
+def join_readers(df: DataFrame, readers: DataFrame, hot_rows: int = HOT_READER_ROWS) -> DataFrame:
+    """Inner join of ``df`` with ``readers`` (``user_id``, attributes, ``rows``) on ``user_id``.
+
+    A shuffle join keyed on the reader alone would send all rows of a hot
+    reader to one task.  Readers with more than ``hot_rows`` rows are joined
+    through a broadcast of their (size-checked) table instead, and only the
+    others go through the shuffle.  ``rows`` is not carried into the result.
+    """
+    attrs = [c for c in readers.columns if c not in ("user_id", "rows")]
+    hot = readers.where(F.col("rows") > hot_rows).select("user_id", *attrs)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return df.join(readers.select("user_id", *attrs), "user_id")
+    hot_side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_READERS else hot
+    cold = readers.where(F.col("rows") <= hot_rows).select("user_id", *attrs)
+    return df.join(hot_side, "user_id").unionByName(
+        df.join(hot_side.select("user_id"), "user_id", "left_anti").join(cold, "user_id")
+    )
+
+
 def split_of_user(user_id, seed: int = SPLIT_SEED):
     """Column: ``train``, ``validation`` or ``test`` from ``h('split', seed, user) % 100``."""
     bucket = portable_hash("split", seed, user_id) % 100
@@ -66,14 +106,18 @@ def user_split(users: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def evaluated_pairs(raw: DataFrame, groups: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
-    """Distinct (user, book) of validation and test readers with their holdout hash ``_h`` and ``split``."""
+    """Distinct (user, book) of validation and test readers with their holdout hash ``_h`` and ``split``.
+
+    ``groups``: ``reader_groups`` output.
+    """
     evaluated = groups.where(F.col("split").isin("validation", "test"))
-    return (
+    pairs = (
         raw.where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
         .select(F.col("user_id").cast("int").alias("user_id"), F.col("book_id").cast("int").alias("book_id"))
         .distinct()
-        .join(evaluated, "user_id")
-        .withColumn("_h", portable_hash("holdout", seed, F.col("user_id"), F.col("book_id")))
+    )
+    return join_readers(pairs, evaluated).withColumn(
+        "_h", portable_hash("holdout", seed, F.col("user_id"), F.col("book_id"))
     )
 
 
@@ -97,7 +141,10 @@ def holdout_parts(pairs: DataFrame) -> DataFrame:
 
 
 def holdout_split(raw: DataFrame, groups: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
-    """Split each validation and test reader's distinct books about 70/30 into observed and held out."""
+    """Split each validation and test reader's distinct books about 70/30 into observed and held out.
+
+    ``groups``: ``reader_groups`` output.
+    """
     return holdout_parts(evaluated_pairs(raw, groups, seed))
 
 
@@ -110,7 +157,9 @@ def label_rows(raw: DataFrame, groups: DataFrame, parts: DataFrame) -> DataFrame
         F.col("rating").cast("float").alias("rating"),
         F.col("is_reviewed").cast("int").alias("is_reviewed"),
     )
-    labelled = rows.join(groups, "user_id").join(parts.select("user_id", "book_id", "part"), ["user_id", "book_id"], "left")
+    labelled = join_readers(rows, groups).join(
+        parts.select("user_id", "book_id", "part"), ["user_id", "book_id"], "left"
+    )
     split = F.when(F.col("split") == "train", F.lit(TRAIN)).otherwise(F.concat_ws("_", F.col("split"), F.col("part")))
     return labelled.select(split.alias("split"), "user_id", "book_id", "is_read", "rating", "is_reviewed")
 
@@ -125,7 +174,7 @@ def experiment_splits(raw: DataFrame) -> DataFrame:
     that reuse the splits should materialize them with
     ``write_experiment_splits`` instead.
     """
-    groups = user_split(eligible_users(raw))
+    groups = reader_groups(raw)
     return label_rows(raw, groups, holdout_split(raw, groups))
 
 
@@ -145,7 +194,7 @@ def write_experiment_splits(raw: DataFrame, work: str) -> DataFrame:
         writer.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    groups = stage(user_split(eligible_users(raw)), "reader_groups")
+    groups = stage(reader_groups(raw), "reader_groups")
     pairs = stage(evaluated_pairs(raw, groups), "evaluated_pairs")
     parts = stage(holdout_parts(pairs), "holdout_parts")
     splits = stage(label_rows(raw, groups, parts), "splits", partition_by=["split"])

@@ -82,8 +82,7 @@ def user_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validation and test reader's distinct books split about 70/30 into observed and held out."""
     raw = _log(spark, data_dir)
-    groups = splitting.user_split(splitting.eligible_users(raw))
-    return splitting.holdout_split(raw, groups)
+    return splitting.holdout_split(raw, splitting.reader_groups(raw))
 
 
 def experiment_splits(spark: SparkSession, data_dir: str) -> DataFrame:

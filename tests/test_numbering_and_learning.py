@@ -76,3 +76,16 @@ def test_explicit_model_learns_planted_tastes(spark):
     assert learned["ndcg"] > 0.2
     assert baseline["ndcg"] < 0.1
     assert np.isfinite(learned["mean_ap"])
+
+
+def test_join_readers_with_hot_readers_equals_plain_join(spark, odd_dir):
+    from shelfwise.operators import splitting
+    from tests.compare import as_bag
+
+    raw = spark.read.parquet(f"{odd_dir}/interactions.parquet")
+    groups = splitting.reader_groups(raw)
+    rows = raw.where(F.col("user_id").isNotNull()).select(F.col("user_id").cast("int").alias("user_id"), "book_id")
+    plain = rows.join(groups.select("user_id", "split"), "user_id")
+    assert groups.where(F.col("rows") > 20).count() > 0
+    hot_path = splitting.join_readers(rows, groups, hot_rows=20)
+    assert as_bag(hot_path.select(*plain.columns).collect()) == as_bag(plain.collect())
