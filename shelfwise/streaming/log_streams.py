@@ -16,7 +16,7 @@ from shelfwise.operators.splitting import MIN_READS, split_of_user
 from shelfwise.session import new_work_dir
 from shelfwise.sources import csv_lines
 from shelfwise.sources.tables import INTERACTION_LINES_SCHEMA, INTERACTIONS_SCHEMA, table_path
-from shelfwise.streaming.runner import read_batches, run_available, write_batch
+from shelfwise.streaming.runner import compact, read_batches, read_merged, run_available, write_batch
 
 
 def _source(spark: SparkSession, schema, source: str, max_files: int | None) -> DataFrame:
@@ -32,6 +32,27 @@ def table_glob(data_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+READ_COUNTS_SCHEMA = "user_id int, read_rows bigint"
+
+
+def _latest_count(keys: list[str]):
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max("n").alias("n"))
+
+    return merge
+
+
+def _latest_read_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(F.max("read_rows").alias("read_rows"))
+
+
+def publish_and_compact(spark: SparkSession, stream: DataFrame, work: str, schema: str, merge) -> None:
+    """Run ``stream`` (update mode) publishing changed keys per batch, then compact if due."""
+    out = f"{work}/changes"
+    run_available(stream, f"{work}/checkpoint", lambda b, i: write_batch(b, out, i), output_mode="update")
+    compact(spark, work, schema, merge)
+
+
 # ---------------------------------------------------------------- dataset stats
 
 
@@ -60,10 +81,9 @@ def dataset_stats_stream(spark: SparkSession, source: str, work: str, max_files:
         .groupBy("kind", "key")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    out = f"{work}/changes"
-    run_available(counts, f"{work}/checkpoint", lambda b, i: write_batch(b, out, i), output_mode="update")
-    changes = read_batches(spark, out, "kind string, key bigint, n bigint")
-    keys = changes.groupBy("kind", "key").agg(F.max("n").alias("n"))
+    schema = "kind string, key bigint, n bigint"
+    publish_and_compact(spark, counts, work, schema, _latest_count(["kind", "key"]))
+    keys = read_merged(spark, work, schema, _latest_count(["kind", "key"]))
     return keys.agg(
         F.coalesce(F.max(F.when(F.col("kind") == "rows", F.col("n"))), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.when(F.col("kind") == "users", True)).cast("bigint").alias("distinct_users"),
@@ -93,10 +113,9 @@ def book_readers_stream(spark: SparkSession, source: str, work: str, max_files:
         .groupBy("book_id", "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    out = f"{work}/changes"
-    run_available(pairs, f"{work}/checkpoint", lambda b, i: write_batch(b, out, i), output_mode="update")
-    changes = read_batches(spark, out, "book_id bigint, user_id bigint, n bigint")
-    distinct_pairs = changes.select("book_id", "user_id").distinct()
+    schema = "book_id bigint, user_id bigint, n bigint"
+    publish_and_compact(spark, pairs, work, schema, _latest_count(["book_id", "user_id"]))
+    distinct_pairs = read_merged(spark, work, schema, _latest_count(["book_id", "user_id"]))
     return distinct_pairs.groupBy("book_id").agg(F.count(F.lit(1)).alias("readers"))
 
 
@@ -115,7 +134,7 @@ def _read_counts(spark: SparkSession, source: str, work: str, max_files: int | N
         .groupBy(F.col("user_id").cast("int").alias("user_id"))
         .agg(F.count(F.lit(1)).alias("read_rows"))
     )
-    out = f"{work}/read_counts"
+    out = f"{work}/changes"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
@@ -123,17 +142,13 @@ def _read_counts(spark: SparkSession, source: str, work: str, max_files: int | N
             on_batch(batch, batch_id)
 
     run_available(counts, f"{work}/checkpoint", publish, output_mode="update")
-    return read_batches(spark, out, "user_id int, read_rows bigint")
+    compact(spark, work, READ_COUNTS_SCHEMA, _latest_read_rows)
+    return read_merged(spark, work, READ_COUNTS_SCHEMA, _latest_read_rows)
 
 
 def eligible_users_stream(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Readers with at least five read rows among everything arrived so far."""
-    changes = _read_counts(spark, source, work, max_files)
-    return (
-        changes.groupBy("user_id")
-        .agg(F.max("read_rows").alias("read_rows"))
-        .where(F.col("read_rows") >= MIN_READS)
-    )
+    return _read_counts(spark, source, work, max_files).where(F.col("read_rows") >= MIN_READS)
 
 
 def streaming_eligible_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +189,6 @@ def streaming_user_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_SCHEMA = "user_id int, book_id int, rating float, is_read int"
-# Upsert batches that may pile up before they are folded into a new base table.
-COMPACT_AFTER = 16
 
 
 def _best_per_pair(rows: DataFrame) -> DataFrame:
@@ -187,37 +200,8 @@ def _best_per_pair(rows: DataFrame) -> DataFrame:
 
 
 def stored_clean_ratings(spark: SparkSession, work: str) -> DataFrame:
-    """The stored cleaned table: the newest base table merged with the upserts after it.
-
-    The base is a full table written at batch N (``base/upto=N``); upserts are
-    the per-batch changed pairs (``upserts/batch=M``).  A pair's value is the
-    best of its base row and later upserts -- values only improve, so the best
-    is the newest.
-    """
-    upto = read_batches(spark, f"{work}/base", CLEAN_SCHEMA, "upto").agg(F.max("upto")).first()[0]
-    upserts = read_batches(spark, f"{work}/upserts", CLEAN_SCHEMA)
-    if upto is None:
-        return _best_per_pair(upserts)
-    base = spark.read.schema(CLEAN_SCHEMA).parquet(f"{work}/base/upto={upto}")
-    later = upserts.where(F.col("batch") > upto).select(*base.columns)
-    return _best_per_pair(base.unionByName(later))
-
-
-def compact_clean_ratings(spark: SparkSession, work: str) -> None:
-    """Fold every published upsert into a new base table when enough have piled up.
-
-    The new base is written beside the old one under the newest batch id;
-    readers switch to it once it is complete, and a half-written base is
-    never read (its folder has no data files until the write commits).
-    """
-    upserts = read_batches(spark, f"{work}/upserts", CLEAN_SCHEMA)
-    newest = upserts.agg(F.max("batch")).first()[0]
-    if newest is None:
-        return
-    upto = read_batches(spark, f"{work}/base", CLEAN_SCHEMA, "upto").agg(F.max("upto")).first()[0]
-    pending = upserts.where(F.col("batch") > (upto if upto is not None else -1)).select("batch").distinct().count()
-    if pending >= COMPACT_AFTER:
-        stored_clean_ratings(spark, work).write.mode("overwrite").parquet(f"{work}/base/upto={newest}")
+    """The stored cleaned table: the newest base merged with the upserts published after it."""
+    return read_merged(spark, work, CLEAN_SCHEMA, _best_per_pair)
 
 
 def clean_ratings_stream(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
@@ -226,7 +210,7 @@ def clean_ratings_stream(spark: SparkSession, source: str, work: str, max_files:
     The state store holds each pair's best (rating, is_read), combined within
     each task before the state shuffle; each batch upserts the pairs it
     changed into the stored table (merge-on-read, see ``stored_clean_ratings``),
-    which is compacted into a new base every ``COMPACT_AFTER`` batches.  The
+    which is compacted into a new base every ``runner.COMPACT_AFTER`` batches.  The
     result equals cleaning the whole log at once, in any arrival order.
     """
     log = _source(spark, INTERACTIONS_SCHEMA, source, max_files)
@@ -236,9 +220,7 @@ def clean_ratings_stream(spark: SparkSession, source: str, work: str, max_files:
         .agg(best_rating(F.col("rating").cast("float"), F.col("is_read").cast("int")).alias("best"))
         .select("user_id", "book_id", F.col("best.rating").alias("rating"), F.col("best.is_read").alias("is_read"))
     )
-    out = f"{work}/upserts"
-    run_available(best, f"{work}/checkpoint", lambda b, i: write_batch(b, out, i), output_mode="update")
-    compact_clean_ratings(spark, work)
+    publish_and_compact(spark, best, work, CLEAN_SCHEMA, _best_per_pair)
     return stored_clean_ratings(spark, work)
 
 

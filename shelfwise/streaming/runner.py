@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
 # State of de-duplications and keyed counts grows with the data; RocksDB keeps
@@ -63,3 +64,49 @@ def run_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+# Published change batches that may pile up before they are folded into a new base.
+COMPACT_AFTER = 16
+
+
+def read_merged(
+    spark: SparkSession,
+    work: str,
+    schema: str,
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """A keyed table kept as a base plus later change batches, merged on read.
+
+    ``work/base/upto=N`` holds the table as of batch N (absent before the
+    first compaction); ``work/changes/batch=M`` holds the keys batch M
+    changed.  ``merge`` folds rows of one key into one (their values only
+    grow, so it takes the largest).  A half-written base is never read: its
+    folder holds no data files until the write commits.
+    """
+    upto = read_batches(spark, f"{work}/base", schema, "upto").agg(F.max("upto")).first()[0]
+    changes = read_batches(spark, f"{work}/changes", schema)
+    if upto is None:
+        return merge(changes.drop(BATCH_COLUMN))
+    base = spark.read.schema(schema).parquet(f"{work}/base/upto={upto}")
+    later = changes.where(F.col(BATCH_COLUMN) > upto).drop(BATCH_COLUMN)
+    return merge(base.unionByName(later))
+
+
+def compact(
+    spark: SparkSession,
+    work: str,
+    schema: str,
+    merge: Callable[[DataFrame], DataFrame],
+    every: int | None = None,
+) -> None:
+    """Fold the change batches into a new base once ``every`` of them follow the newest base."""
+    every = COMPACT_AFTER if every is None else every
+    changes = read_batches(spark, f"{work}/changes", schema)
+    newest = changes.agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return
+    upto = read_batches(spark, f"{work}/base", schema, "upto").agg(F.max("upto")).first()[0]
+    pending = changes.where(F.col(BATCH_COLUMN) > (upto if upto is not None else -1)).select(BATCH_COLUMN).distinct().count()
+    if pending >= every:
+        read_merged(spark, work, schema, merge).write.mode("overwrite").parquet(f"{work}/base/upto={newest}")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.plans import ingestion, interaction_log
-from shelfwise.streaming import log_streams
+from shelfwise.streaming import log_streams, runner
 from tests.compare import as_bag
 
 
@@ -92,15 +92,16 @@ def test_csv_stream_equals_batch_after_restart_and_replay(spark, small_dir, tmp_
     assert as_bag(bad.collect()) == want_bad
 
 
-def test_clean_ratings_compaction_keeps_the_table(spark, small_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stream,batch", STREAMS, ids=[s[0].__name__ for s in STREAMS])
+def test_compaction_keeps_the_result(spark, small_dir, tmp_path, monkeypatch, stream, batch):
     staging, work = str(tmp_path / "in"), str(tmp_path / "work")
     files = _chunks(os.path.join(small_dir, "interactions.parquet"), staging, 5)
-    monkeypatch.setattr(log_streams, "COMPACT_AFTER", 2)
-    want = as_bag(interaction_log.clean_ratings_table(spark, small_dir).collect())
+    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
     for f in files[:3]:
         _arrive(f)
-    log_streams.clean_ratings_stream(spark, staging, work, max_files=1)
-    assert os.path.isdir(os.path.join(work, "base"))
+    stream(spark, staging, work, max_files=1).collect()
+    if stream is not log_streams.user_split_stream:
+        assert os.path.isdir(os.path.join(work, "base"))
     for f in files[3:]:
         _arrive(f)
-    assert as_bag(log_streams.clean_ratings_stream(spark, staging, work, max_files=1).collect()) == want
+    assert as_bag(stream(spark, staging, work, max_files=1).collect()) == as_bag(batch(spark, small_dir).collect())
