@@ -49,3 +49,14 @@ def test_cleaning_pushes_filters_and_prunes_columns(spark, small_dir):
     plan = interaction_log.clean_ratings_table(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(rating,1.0)" in plan
     assert "updated_at" not in plan and "is_reviewed" not in plan
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
+    plan = candidate_lists.unseen_recommendations(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_global_top_n_is_taken_per_task(spark, small_dir):
+    for job in (delivered_splits.popular_books, delivered_splits.evaluation_cohorts):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "TakeOrderedAndProject" in plan
