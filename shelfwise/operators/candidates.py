@@ -63,3 +63,13 @@ def shortfall(
         .select("user_id", *group_cols, F.coalesce(F.col("available"), F.lit(0)).alias("available"))
         .where(F.col("available") < k)
     )
+
+
+def lowest_reader_lists(recs: DataFrame, readers: int) -> DataFrame:
+    """Every row of the ``readers`` lowest-numbered readers in ``recs`` (all readers if fewer).
+
+    The reader ids come from a global top-n, so at most ``readers`` ids are
+    broadcast back for the semi join.
+    """
+    chosen = recs.select("user_id").distinct().orderBy("user_id").limit(readers)
+    return recs.join(F.broadcast(chosen), "user_id", "left_semi")

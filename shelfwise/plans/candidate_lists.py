@@ -125,10 +125,8 @@ def recommendation_sample_rows(spark: SparkSession, data_dir: str, model: str =
         .select(F.col("user_id").cast("int").alias("user_id"))
     )
     listed = recs.join(test_readers.distinct(), "user_id", "left_semi")
-    # A global top-n over reader ids; at most ``readers`` ids reach the driver-side merge.
-    chosen = listed.select("user_id").distinct().orderBy("user_id").limit(readers)
     return (
-        listed.join(F.broadcast(chosen), "user_id", "left_semi")
+        candidates.lowest_reader_lists(listed, readers)
         .select("user_id", "book_id", "score", "rank_order")
         .orderBy("user_id", "rank_order")
     )

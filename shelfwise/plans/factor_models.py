@@ -252,8 +252,7 @@ def _refit_and_test(prep: DataFrame, best: dict, work: str, k: int = K) -> tuple
     row.update(metrics)
     result = spark.createDataFrame([tuple(row[c] for c in GRID_COLUMNS + METRIC_COLUMNS)], RESULT_SCHEMA)
     write_report_csv(result, f"{work}/test_metrics_csv")
-    readers = recs.select("user_id").distinct().orderBy("user_id").limit(SAMPLE_READERS)
-    sample = recs.join(F.broadcast(readers), "user_id", "left_semi").select("user_id", "book_id", "score", "rank_order")
+    sample = candidates.lowest_reader_lists(recs, SAMPLE_READERS).select("user_id", "book_id", "score", "rank_order")
     write_report_csv(sample, f"{work}/test_sample_csv", order_by=["user_id", "rank_order"])
     return result, recs
 
