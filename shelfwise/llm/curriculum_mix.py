@@ -125,3 +125,19 @@ def in_training_order(mix: DataFrame) -> DataFrame:
     """Range-sort by the first position; documents that are not taken follow in a hashed order, evenly spread."""
     first = F.coalesce(F.try_element_at("positions", F.lit(1)), F.lit(2.0))
     return mix.orderBy(first, F.xxhash64("doc_id"))
+
+
+def order_documents(docs: DataFrame, schedules: Sequence[Schedule], source_column: str = "source", max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """All rows and columns of ``docs`` with size, source_size, target, taken and positions added, in training order.
+
+    An input column of one of these names gives way to the new one.  Rows that
+    repeat an id, text and source all get the places planned for one of them.
+    """
+    mix = plan_mix(docs, schedules, source_column, max_repeats)
+    added = ["size", "source_size", "target", "taken", "positions"]
+    keys = ["mix_id", "mix_key", "mix_source"]
+    places = mix.withColumnsRenamed({"doc_id": keys[0], "text_key": keys[1], "source": keys[2]}).dropDuplicates(keys)
+    whole = docs.select(F.struct(*[name for name in docs.columns if name not in added]).alias("doc"), F.col(source_column).cast("string").alias("site"))
+    joined = whole.join(
+        places, F.col("doc.doc_id").eqNullSafe(F.col("mix_id")) & (F.xxhash64("doc.text") == F.col("mix_key")) & F.col("site").eqNullSafe(F.col("mix_source")))
+    return in_training_order(joined.select("doc.*", *added))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import benchmark_suffixes, curriculum_mix, site_spread_lines
+from shelfwise.llm import benchmark_suffixes, curriculum_mix, jaccard_join, site_spread_lines, toxicity_grammar
 
 #: Weights 1, 2 and 3 in turn; heavier sources come later in training.
 MIX_SCHEDULES = [curriculum_mix.staged_weight(weight, drift) for weight, drift in ((1, -0.5), (2, 0.0), (3, 0.5))]
@@ -14,6 +14,14 @@ MIX_SCHEDULES = [curriculum_mix.staged_weight(weight, drift) for weight, drift i
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
+#: A document with this score or more counts as toxic.
+TOXIC_SCORE = 0.3
+
+
+def _held_out(doc_id: str) -> Column:
+    """The quarter of the documents, by a hash of their id, from which no label is learned; a null id is held out."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(True))
+
 
 def cross_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with boilerplate lines removed: doc_id, text, n_lines, n_removed."""
@@ -36,3 +44,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         benchmark_suffixes.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
         "longest_match", "spans")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity_grammar.ToxicityModel:
+    """The toxicity model fitted to the labels of ``data_dir`` outside the held-out quarter."""
+    return toxicity_grammar.fit_toxicity(docs, _table(spark, data_dir, "labels").where(~_held_out("doc_id")))
+
+
+def clause_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and the prediction at the production threshold."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity_grammar.score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select(
+        "doc.doc_id", _held_out("doc.doc_id").alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "worst_clause")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of distinct word shingles and the group of near duplicates that it belongs to."""
+    return jaccard_join.link_documents(_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -42,7 +42,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, long_min_sit
     ``lines`` has line (hash), is_long, site and doc_id.  A null site counts as
     one site of its own; ``first_doc`` is the smallest non-null id.
     """
-    site = F.coalesce(F.concat(F.lit("="), F.col("site").cast("string")), F.lit(""))
+    site = F.coalesce(F.concat(F.lit("="), F.col("site").cast("string")), F.lit("null"))  # sketches skip empty strings
     needed = F.when(F.col("is_long"), long_min_sites).otherwise(min_sites)
     spread = (
         lines.groupBy("line", "is_long")
