@@ -2,12 +2,14 @@
 
 Jobs that must survive lost executors cut lineage or keep state in files.  Those
 files live under the folder that the cluster names in ``spark.checkpoint.dir``
-(or the one set with ``SparkContext.setCheckpointDir``), never in a
-machine-local temporary folder.
+(or the one set with ``SparkContext.setCheckpointDir``).  Only a local-mode
+session, whose single process sees one disk, may do without the setting.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,14 +34,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
     Reads ``spark.checkpoint.dir`` first, then the folder given to
-    ``SparkContext.setCheckpointDir``.  Raises when neither is set, because a
-    job that keeps state must not fall back to a machine-local folder.
+    ``SparkContext.setCheckpointDir``.  When neither is set, a local-mode
+    session gets a fresh temporary folder; on a cluster this raises, because
+    executors do not see each other's local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir or call "
