@@ -7,9 +7,9 @@
 3. A boilerplate line stays in the document with the smallest id that has it and
    goes from all others, so no text vanishes from the corpus.
 
-A document that would lose more than ``copy_share`` of its characters is a copy
-of another document, not a page with boilerplate around its own text.  It is
-left whole here: document-level de-duplication decides about it.
+A line also stays in near copies of the document that keeps it, such as mirrored
+pages: those share their whole text, not boilerplate, and are left to
+document-level de-duplication.  Small sketches of the documents' words tell them.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ MIN_SITES = 5
 #: The same for lines of ``LONG_LINE_CHARS`` or more, which nobody writes twice by chance.
 LONG_LINE_MIN_SITES = 2
 LONG_LINE_CHARS = 200
-#: Share of a document's characters that boilerplate may make up.
-COPY_SHARE = 0.5
+#: Hashes in a document's word sketch, and the share of them that near copies have in common.
+SKETCH_WORDS = 32
+COPY_LIKENESS = 0.7
 #: Estimates this close to the threshold (as a share of it) are counted exactly; over three standard errors.
 NEAR = 0.1
 _LOG2_REGISTERS = 12
@@ -62,13 +63,13 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, long_min_sit
     return spread.where(~is_near).select(columns).unionByName(exact.select(columns))
 
 
-def remove_boilerplate(
-    docs: DataFrame,
-    site_column: str = "source",
-    min_sites: int = MIN_SITES,
-    long_min_sites: int = LONG_LINE_MIN_SITES,
-    copy_share: float = COPY_SHARE,
-) -> DataFrame:
+def _word_sketch(text: Column) -> Column:
+    """The smallest hashes of the distinct words: two documents share as large a part of them as of their words."""
+    words = F.transform(F.split(F.translate(text, "\n", " "), " "), lambda word: F.xxhash64(word))
+    return F.slice(F.array_sort(F.array_distinct(words)), 1, SKETCH_WORDS)
+
+
+def remove_boilerplate(docs: DataFrame, site_column: str = "source", min_sites: int = MIN_SITES, long_min_sites: int = LONG_LINE_MIN_SITES) -> DataFrame:
     """(doc, text, n_lines, n_removed): every input row as a struct, with its text after removal.
 
     Null text stays null and has no lines; blank lines are never removed.  Rows
@@ -77,35 +78,32 @@ def remove_boilerplate(
     into a struct keeps columns of any name apart from the new ones.
     """
     whole = docs.select(F.struct("*").alias("doc"))
-    keyed = whole.select(
-        F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.text").alias("text_key"), F.col(f"doc.{site_column}").alias("site"),
-        F.split("doc.text", "\n", -1).alias("parts"), _line_keys(F.col("doc.text")).alias("keys"),
-    )
-    pairs = F.arrays_zip(F.col("keys").alias("line"), F.transform("parts", F.length).alias("chars"))
-    lines = stored(
-        keyed.select("doc_id", "text_key", "site", F.explode(pairs).alias("part"))
-        .where("part.line is not null")
-        .select("doc_id", "text_key", "site", F.col("part.line").alias("line"), F.col("part.chars").alias("chars"),
-                (F.col("part.chars") >= LONG_LINE_CHARS).alias("is_long")),
-        "document_lines",
-    )
-    removable = boilerplate_lines(lines, min_sites, long_min_sites)
+    text = F.col("doc.text")
+    keys = F.transform(F.arrays_zip(_line_keys(text).alias("line"), F.split(text, "\n", -1).alias("part")),
+                       lambda each: F.struct(each["line"].alias("line"), (F.length(each["part"]) >= LONG_LINE_CHARS).alias("is_long")))
+    pages = stored(whole.where(text != "").select(
+        F.col("doc.doc_id").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(f"doc.{site_column}").alias("site"),
+        _word_sketch(text).alias("sketch"), F.array_distinct(F.filter(keys, lambda key: key["line"].isNotNull())).alias("lines")), "page_lines")
+    lines = pages.select("doc_id", "text_key", "site", F.inline("lines"))
+    keepers = pages.select(F.col("doc_id").alias("first_doc"), F.col("sketch").alias("keeper")).dropDuplicates(["first_doc"])
+    removable = boilerplate_lines(lines, min_sites, long_min_sites).join(keepers, "first_doc", "left")
+    own = pages.select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "sketch").dropDuplicates(["own_id", "own_key"])
+    common = F.size(F.array_intersect("sketch", "keeper"))
     removed = (
-        lines.join(removable.select("line", "first_doc"), "line")
+        lines.join(removable, "line")
         .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-        .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("removed"))
-        .withColumnsRenamed({"doc_id": "removed_id", "text_key": "removed_key"})
+        .join(own, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
+        .where(F.col("keeper").isNull() | (common < COPY_LIKENESS * F.greatest(F.size("sketch"), F.size("keeper"))))
+        .groupBy("own_id", "own_key").agg(F.collect_set("line").alias("removed"))
     )
-    joined = whole.join(
-        removed, F.col("doc.doc_id").eqNullSafe(F.col("removed_id")) & (F.xxhash64("doc.text") == F.col("removed_key")), "left")
-    parts = F.arrays_zip(F.split("doc.text", "\n", -1).alias("line"), _line_keys(F.col("doc.text")).alias("key"))
+    joined = whole.join(removed, F.col("doc.doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64(text) == F.col("own_key")), "left")
+    parts = F.arrays_zip(F.split(text, "\n", -1).alias("line"), _line_keys(text).alias("key"))
     kept = F.filter(parts, lambda part: part["key"].isNull() | ~F.array_contains("removed", part["key"]))
-    cleaned = F.when(F.col("removed").isNotNull(), F.array_join(F.transform(kept, lambda part: part["line"]), "\n"))
-    is_page = F.length("cleaned") >= (1 - copy_share) * F.length("doc.text")
-    n_lines = F.size(F.split("doc.text", "\n", -1))
-    return joined.select("doc", cleaned.alias("cleaned")).select(
+    is_changed = F.col("removed").isNotNull()
+    n_lines = F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n", -1))).cast("long")
+    return joined.select("doc", F.when(is_changed, kept).alias("kept")).select(
         "doc",
-        F.when(is_page, F.col("cleaned")).otherwise(F.col("doc.text")).alias("text"),
-        F.when(F.col("doc.text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
-        F.when(is_page, n_lines - F.size(F.split("cleaned", "\n", -1))).otherwise(0).cast("long").alias("n_removed"),
+        F.when(F.col("kept").isNotNull(), F.array_join(F.transform("kept", lambda part: part["line"]), "\n")).otherwise(text).alias("text"),
+        n_lines.alias("n_lines"),
+        F.when(F.col("kept").isNotNull(), n_lines - F.size("kept")).otherwise(0).cast("long").alias("n_removed"),
     )

@@ -8,32 +8,30 @@ from shelfwise.llm.site_spread_lines import remove_boilerplate
 DOCS = "doc_id long, text string, source string, line string, removed string"
 
 
-def _expected(rows, min_sites, long_min_sites, copy_share=0.5):
-    sites, first = defaultdict(set), {}
+def _expected(rows, min_sites, long_min_sites):
+    sites, first, words = defaultdict(set), {}, {}
     for doc_id, text, site, *_ in rows:
+        words[doc_id] = set((text or "").split())
         for line in (text or "").split("\n"):
             if line.strip(" "):
                 sites[line.strip(" ")].add(site)
                 if doc_id is not None:
                     first[line.strip(" ")] = min(doc_id, first.get(line.strip(" "), doc_id))
-    out = []
-    for doc_id, text, *_ in rows:
-        if text is None:
-            out.append((doc_id, None))
-            continue
-        kept = [line for line in text.split("\n") if not line.strip(" ") or first.get(line.strip(" ")) == doc_id
-                or len(sites[line.strip(" ")]) < (long_min_sites if len(line) >= 200 else min_sites)]
-        new = "\n".join(kept)
-        out.append((doc_id, new if len(new) >= (1 - copy_share) * len(text) else text))
-    return sorted(out, key=str)
+
+    def stays(doc_id, line):
+        keeper = first.get(line.strip(" "))
+        return (not line.strip(" ") or keeper == doc_id or len(sites[line.strip(" ")]) < (long_min_sites if len(line) >= 200 else min_sites)
+                or 2 * len(words[doc_id] & words[keeper]) > len(words[doc_id] | words[keeper]))
+
+    return sorted(((doc_id, text and "\n".join(line for line in text.split("\n") if stays(doc_id, line))) for doc_id, text, *_ in rows), key=str)
 
 
 def test_lines_on_many_sites_stay_in_one_document_only(spark):
     rng = random.Random(11)
-    common = [f"footer number {i}" for i in range(12)] + ["passage " * 30]
+    common = [f"footer number {i}" for i in range(12)] + [" ".join(f"passage{n}" for n in range(25))]
     rows = []
     for i in range(300):
-        own = [f"own text of page {i}, line {k}, long enough to matter a lot" for k in range(6)]
+        own = [" ".join(f"w{i}.{k}.{n}" for n in range(9)) for k in range(6)]
         own += rng.sample(common[:rng.choice([2, 6, 12])] + common[-1:] * (i % 40 == 0), 1) + [""]
         rng.shuffle(own)
         rows.append((i, "\n".join(own), rng.choice(["hot", "hot", None] + [f"s{k}" for k in range(i % 9)]), "x", None))
