@@ -8,8 +8,8 @@ threshold.  No linked pair is missed and no pair is taken on trust:
    smallest class of that hash.  This links most near copies in one comparison
    each, however many there are.
 3. Linked sets must share one of the first quarter of their shingles, in any
-   fixed order.  Classes meet in tiles of such a shingle; tiles whose classes are all
-   linked by now need no work.  In the others, pairs of fitting size compare bitmap
+   fixed order.  Classes meet in tiles of such a shingle and a band of set sizes; tiles
+   whose classes are all linked by now need no work.  In the others, pairs compare bitmap
    signatures: a bit set on one side only proves a shingle that the other side lacks,
    which bounds the overlap from above.
 4. Pairs that the bound lets through are compared exactly, as sorted arrays.
@@ -38,6 +38,8 @@ MINIMA = 8
 #: The most frequent shingles, this many at most, come last in the order.
 FREQUENT_SHINGLES = 200_000
 _SLICE = 16_000_000
+#: Bits of the table that screens documents before their texts move (8 MB).
+_SCREEN_BITS = 1 << 26
 #: Members of a group that one task compares with the group's first.
 _GROUP_PART = 2_000
 
@@ -129,13 +131,38 @@ def _may_link(percent: int) -> Column:
         wide = F.size(other) == 2 * F.size(one)
         return F.when(F.size(one) == F.size(other), missing(one, other)).when(wide, missing(one, folded(other))).otherwise(0)
 
-    overlap = F.least(F.col("a_size") - only_in("a_signature", "b_signature"), F.col("b_size") - only_in("b_signature", "a_signature"))
-    fits = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    return fits & (100 * overlap >= percent * (F.col("a_size") + F.col("b_size") - overlap))
+    overlap = F.least(F.col("a.size") - only_in("a.signature", "b.signature"), F.col("b.size") - only_in("b.signature", "a.signature"))
+    fits = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
+    return fits & (100 * overlap >= percent * (F.col("a.size") + F.col("b.size") - overlap))
 
 
-def _side(classes: DataFrame, name: str) -> DataFrame:
-    return classes.select(*[F.col(old).alias(f"{name}_{new}") for old, new in (("node", "node"), ("n_shingles", "size"), ("signature", "signature"))])
+def _bounded(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` that sizes and signatures leave open."""
+    side = classes.select("node", F.col("n_shingles").alias("size"), "signature")
+    joined = pairs.select(F.col("a").alias("one"), F.col("b").alias("other")).join(side.alias("a"), F.col("one") == F.col("a.node"))
+    return joined.join(side.alias("b"), F.col("other") == F.col("b.node")).where(_may_link(percent)).select(F.col("one").alias("a"), F.col("other").alias("b"))
+
+
+def _screened(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose id is not in ``nodes`` (node): only texts that are needed get shuffled.
+
+    Ids set bits in a table of fixed size.  With very many ids it lets more rows
+    through; it never drops one that is needed.
+    """
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(_SCREEN_BITS))
+    words = (nodes.select(F.floor(slot("node") / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(node), 64L) as int))").alias("bits"))
+             .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
+    table = np.zeros(_SCREEN_BITS // 64, dtype=np.int64)
+    table[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    held = docs.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("slot").to_numpy(zero_copy_only=False).astype(np.int64)
+            is_set = (held.value[slots >> 6] >> (slots & 63)) & 1
+            yield batch.filter(pa.array(is_set == 1)).drop_columns(["slot"])
+
+    return docs.where("doc_id is not null").withColumn("slot", slot("doc_id")).mapInArrow(run, docs.schema)
 
 
 def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -147,8 +174,10 @@ def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size:
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / _GROUP_PART).alias("parts"))
     dealt = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), F.col("b").alias("node"), F.lit(1).alias("place"))
     firsts = dealt.select("a", "part", F.col("a").alias("node"), F.lit(0).alias("place")).distinct()
-    texts = docs.join(classes.select("node", "text_key"), (F.col("doc_id") == F.col("node")) & (docs.text_key == classes.text_key)).select("node", "text")
-    rows = dealt.unionByName(firsts).join(texts, "node").repartition("a", "part").sortWithinPartitions("a", "part", "place")
+    wanted = dealt.unionByName(firsts).join(classes.select("node", "text_key"), "node")
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
+    texts = _screened(docs, nodes).withColumnRenamed("doc_id", "node")
+    rows = wanted.join(texts, ["node", "text_key"]).repartition("a", "part").sortWithinPartitions("a", "part", "place")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, first = None, np.zeros(0, dtype=np.uint64)
@@ -188,8 +217,8 @@ def link_documents(docs: DataFrame, size: int = WORDS_PER_SHINGLE, percent: int
     minima = classes.select("node", F.posexplode("minima").alias("turn", "value"))
     leaders = minima.groupBy("turn", "value").agg(F.min("node").alias("a"), F.max("node").alias("other")).where("a < other").drop("other")
     near = minima.join(leaders, ["turn", "value"]).where("a < node").select("a", F.col("node").alias("b")).distinct()
-    near = near.join(_side(classes, "a"), F.col("a") == F.col("a_node")).join(_side(classes, "b"), F.col("b") == F.col("b_node")).where(_may_link(percent))
-    links = stored(verified_links(stored(near.select("a", "b"), "near_pairs"), classes, docs, size, percent), "near_links")
+    near = _bounded(near, classes, percent)
+    links = stored(verified_links(stored(near, "near_pairs"), classes, docs, size, percent), "near_links")
     linked = stored(connected_components(links), "near_components").withColumnRenamed("node", "of_node")
 
     frequent = (sets.where("common is not null").select(F.explode("common").alias("held")).groupBy("held.shingle").agg(F.sum("held.docs").alias("docs"))
@@ -201,19 +230,20 @@ def link_documents(docs: DataFrame, size: int = WORDS_PER_SHINGLE, percent: int
         .select("shingle", "set_a", F.min("set_a").over(tile).alias("low"), F.max("set_a").over(tile).alias("high"))
         .where("low < high").select("shingle", "set_a").distinct()
     )
-    located = classes.join(linked, F.col("node") == F.col("of_node"), "left").select("set_a", "node", F.coalesce("component", "node").alias("component"))
+    located = classes.join(linked, F.col("node") == F.col("of_node"), "left").select(
+        "set_a", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    # A tile holds one band of sizes; sets small enough to link with the next band visit it too.
+    band = F.floor(F.log("n_shingles") / float(np.log(100 / percent))).cast("int")
+    placed = shared.join(located, "set_a").select("shingle", "node", "component", band.alias("own_band"), F.explode(F.array(band, band + 1)).alias("band"))
+    tile = Window.partitionBy("shingle", "band")
     open_tiles = stored(
-        shared.join(located, "set_a")
-        .select("shingle", "node", "component", F.min("component").over(tile).alias("low"), F.max("component").over(tile).alias("high"))
-        .where("low < high").select("shingle", "node", "component"), "open_tiles")
-    sized = open_tiles.join(classes.select("node", "n_shingles", "signature"), "node")
-    side = lambda name: sized.select("shingle", *[F.col(old).alias(f"{name}_{new}") for old, new in (
-        ("node", "node"), ("component", "component"), ("n_shingles", "size"), ("signature", "signature"))])
-    other = side("b").withColumnRenamed("shingle", "b_shingle")
-    pairs = (
-        side("a").join(other, (F.col("shingle") == F.col("b_shingle")) & (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & _may_link(percent))
-        .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
-    )
+        placed.select("*", F.min("component").over(tile).alias("low"), F.max("component").over(tile).alias("high"), F.max("own_band").over(tile).alias("top"))
+        .where("low < high and top = band").select("shingle", "band", "node", "component", (F.col("own_band") == F.col("band")).alias("at_home")), "open_tiles")
+    sized = open_tiles.join(classes.select("node", F.col("n_shingles").alias("size"), "signature"), "node")
+    meet = (
+        (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.band") == F.col("b.band")) & (F.col("a.at_home") | F.col("b.at_home"))
+        & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
+    pairs = sized.alias("a").join(sized.alias("b"), meet).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     more = verified_links(stored(pairs, "tile_pairs"), classes, docs, size, percent)
     found = stored(connected_components(links.unionByName(more)), "jaccard_components")
     groups = classes.join(found, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
