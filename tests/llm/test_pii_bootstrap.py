@@ -34,12 +34,16 @@ def test_fixed_formats(spark):
     pieces = ["a.b@c-d.example.org", "x@y", "%@a.b.c@d.e", "1.2.3.4", "300.1.1.1", "1.2.3.4.5.6.7.8", "0001.02.255.0", "4111 1111 1111 1111", "4111-1111-1111-1112",
               "79927398713", "4012888888881881", "+1 (555) 010-9999", "+12", "+44 20 7946 0018.", "é", "𝒳", " ", " ", ", ", "\n", "+", "@", "5", "-"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 14))) for _ in range(400)]
-    texts += [None, "", "a" * 200_000, "7" * 200_000, "1 " * 50_000, "a." * 50_000 + "@b" + ".c" * 50_000, "+1" * 20_000]
+    texts += [None, ""]
+    # Texts on which a pattern that backtracks would not end; the values are what the formats find in them.
+    long = {"a" * 200_000: "", "7" * 200_000: "", "1 " * 50_000: "", "a." * 50_000 + "@b" + ".c" * 50_000: "email:0:200002", "+1" * 20_000: ""}
+    texts += long
     docs = spark.createDataFrame([(i, text, "clash") for i, text in enumerate(texts)] + [(None, texts[0], None), (0, texts[0], "clash")], "doc_id long, text string, base string")
     got = find_personal_data(docs).select("doc_id", span_list("base").alias("base")).collect()
     assert len(got) == len(texts) + 2
     for row in got:
-        assert row.base == _expected(texts[row.doc_id or 0]), texts[row.doc_id or 0][:200]
+        text = texts[row.doc_id or 0]
+        assert row.base == (long[text] if text in long else _expected(text)), (text or "")[:200]
 
 
 def test_context_reveals_identifiers_of_unknown_form(spark):
