@@ -112,7 +112,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = stored(warc_archive.write_archives(pages, new_work_dir(spark, "warc")), "warc_files")
     records = warc_archive.read_archives(spark, archives)
     kind = pages.schema["page_id"].dataType
-    number = lambda name: F.when(F.col(name) != "None", F.col(name)).cast(kind)
+    number = lambda name: F.when(F.col(name) != "", F.col(name)).cast(kind)
     return records.select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "archive", "offset")
 

@@ -39,8 +39,9 @@ def _open(uri: str) -> tuple[pafs.FileSystem, str]:
 def _record(row: dict) -> bytes:
     """One record as a gzip member.  A revisit holds the HTTP header of the full payload, but no payload."""
     html, is_revisit = (row["html"] or "").encode("utf-8", "surrogatepass"), row["refers_to"] is not None
+    page = row["page_id"] or ""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}\r\n\r\n".encode() + (b"" if is_revisit else html)
-    fields = [("WARC-Type", "revisit" if is_revisit else "response"), ("WARC-Record-ID", f"<urn:page:{row['page_id']}>")]
+    fields = [("WARC-Type", "revisit" if is_revisit else "response"), ("WARC-Record-ID", f"<urn:page:{page}>")]
     fields += [("WARC-Target-URI", " ".join(row["url"].split()))] if row["url"] else []
     fields += [("WARC-Payload-Digest", f"sha1:{base64.b32encode(hashlib.sha1(html).digest()).decode()}")]
     fields += [("WARC-Refers-To", f"<urn:page:{row['refers_to']}>"), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")] if is_revisit else []
