@@ -3,14 +3,16 @@
 Book vectors are clustered with k-means (about sqrt(#books) clusters, capped).
 For a reader vector x, the score of any book y in cluster c is bounded by
 Cauchy-Schwarz:  x.y = x.mu_c + x.(y - mu_c) <= x.mu_c + |x| * R_c,  where R_c is
-the cluster's radius.  Each reader visits clusters in order of that bound
-until the visited clusters hold ``probe_factor * n`` books, scores only those
-books exactly, and keeps the best n.  Every returned score is an exact dot
-product; only books in unvisited clusters can be missed.
-
-Cost per reader is (#clusters * rank) for the bounds plus the probed books,
-instead of (#books * rank).  The cluster table is bounded by the cluster cap,
-so it travels with the query as literal arrays rather than by a join.
+the cluster's radius.  Each reader first scores the books of the clusters with
+the highest bounds, enough to hold ``probe_factor * n`` books.  The n-th best
+score found there is a floor for the final list, so a second pass scores every
+cluster whose bound reaches the floor, and no other cluster can hold a book of
+the list.  Pruning saves work where clusters are tight; it never costs recall,
+whatever the size of the catalog.
+
+Large clusters are cut into tiles that readers meet one by one, so a cluster
+that most readers visit is spread over many tasks.  The cluster table is bounded
+by the cluster cap, so it travels with the query as literal arrays.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_CLUSTERS = 4096
-PROBE_FACTOR = 8
+PROBE_FACTOR = 1
+TILE_BOOKS = 5_000
 KMEANS_SEED = 42
 
 
@@ -74,6 +77,10 @@ def approx_top_n(
     ).collect()}
     sizes = F.lit([int(stats.get(c, (0, 0.0))[0]) for c in range(k)])
     radii = F.lit([float(stats.get(c, (0, 0.0))[1]) for c in range(k)])
+    tiles = F.lit([-(-int(stats.get(c, (0, 0.0))[0]) // TILE_BOOKS) for c in range(k)])
+    tiled = assigned.select(
+        "cluster", F.pmod(F.xxhash64("book_id"), F.element_at(tiles, F.col("cluster") + 1)).cast("int").alias("tile"), "book_id", "y"
+    )
     budget = probe_factor * n
 
     readers = user_factors.select("user_id", F.col("features").cast("array<double>").alias("x"))
@@ -98,9 +105,20 @@ def approx_top_n(
             ),
         ).otherwise(acc),
     )
-    probes = readers.select("user_id", "x", F.explode(picked["clusters"]).alias("cluster"))
-    scored = probes.join(assigned.select("cluster", "book_id", "y"), "cluster").select(
-        "user_id", "book_id", _dot(F.col("x"), F.col("y")).cast("float").alias("score")
-    )
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("book_id"))
-    return scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= n).drop("_r")
+
+    def top(probes: DataFrame) -> DataFrame:
+        """The n best of all books in the ``clusters`` of each row of ``probes``."""
+        visits = probes.select("user_id", "x", F.explode("clusters").alias("cluster"))
+        visits = visits.where(F.element_at(tiles, F.col("cluster") + 1) > 0).select(
+            "user_id", "x", "cluster", F.explode(F.sequence(F.lit(0), F.element_at(tiles, F.col("cluster") + 1) - 1)).alias("tile")
+        )
+        scored = visits.join(tiled, ["cluster", "tile"]).select("user_id", "book_id", _dot(F.col("x"), F.col("y")).alias("score"))
+        return scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= n)
+
+    first = top(readers.select("user_id", "x", picked["clusters"].alias("clusters")))
+    floors = first.where(F.col("_r") == n).select("user_id", F.col("score").alias("floor"))
+    # The slack covers rounding in the bounds; a reader without n books so far visits every cluster.
+    reaching = F.filter(bounds, lambda c: F.col("floor").isNull() | (c["ub"] + 1e-9 * (1 + F.abs(c["ub"])) >= F.col("floor")))
+    second = readers.join(floors, "user_id", "left").select("user_id", "x", F.transform(reaching, lambda c: c["cluster"]).alias("clusters"))
+    return top(second).select("user_id", "book_id", F.col("score").cast("float").alias("score"))

@@ -108,9 +108,9 @@ def quality_report(raw: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct_rows"), *weighted
     )
     return pairs.agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        *[F.sum(name).cast("bigint").alias(name) for name in per_row],
-        (F.sum("n") - F.sum("distinct_rows")).cast("bigint").alias("exact_repeats"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in per_row],
+        F.coalesce(F.sum("n") - F.sum("distinct_rows"), F.lit(0)).cast("bigint").alias("exact_repeats"),
         F.count(
             F.when(F.col("user_id").isNotNull() & F.col("book_id").isNotNull() & (F.col("n") > 1), True)
         ).alias("repeated_pairs"),

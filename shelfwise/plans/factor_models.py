@@ -18,9 +18,10 @@ and every scoring step is a distributed job.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from shelfwise.operators.als import AlsParams
 from shelfwise.plans.delivered_splits import prepared_inputs
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
-from shelfwise.sources.writers import write_parquet, write_report_csv
+from shelfwise.sources.writers import finished_table, input_state, write_once, write_parquet, write_report_csv
 
 K = 100
 CANDIDATES = 500
@@ -42,6 +43,8 @@ METRIC_COLUMNS = ["k", "num_eval_users", "mean_ap", "ndcg", "precision", "recall
 # Grid points fitted at the same time.  Small fits leave most of the cluster
 # idle, so a few run side by side; each is still a distributed job.
 PARALLEL_FITS = 4
+LIST_COLUMNS = ["user_id", "book_id", "score", "rank_order"]
+LISTS_SCHEMA = "user_id int, book_id int, score float, rank_order int"
 RESULT_SCHEMA = (
     "grid_id bigint, rank int, reg_param double, max_iter int, k int, num_eval_users bigint, "
     "mean_ap double, ndcg double, precision double, recall double"
@@ -52,13 +55,10 @@ RESULT_SCHEMA = (
 
 
 def write_prepared(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
-    """Prepared inputs written under ``work`` (reused if a previous run finished writing them)."""
-    path = f"{work}/prepared"
-    try:
-        return spark.read.parquet(path).select("split", "user_id", "book_id", "rating", "is_read")
-    except AnalysisException:
-        write_parquet(prepared_inputs(spark, data_dir), path, partition_by=["split"])
-        return spark.read.parquet(path).select("split", "user_id", "book_id", "rating", "is_read")
+    """Prepared inputs written under ``work``; reused only if an earlier run finished them from the same files."""
+    state = input_state(spark, f"{data_dir}/split_rows.parquet")
+    columns = ["split", "user_id", "book_id", "rating", "is_read"]
+    return write_once(prepared_inputs(spark, data_dir).select(columns), f"{work}/prepared/{state}")
 
 
 def _part(prep: DataFrame, split: str) -> DataFrame:
@@ -171,36 +171,29 @@ def run_grid(
     """Validation metrics for every grid point; returns one row per point (``RESULT_SCHEMA``) in grid order.
 
     Each point's validation lists are written to ``state_dir`` as soon as its
-    fit finishes, and points whose lists are already there are not fitted
-    again, so a stopped search resumes where it was.  Up to ``parallel_fits``
+    fit finishes, under a name made from the prepared files, the point's
+    parameters and the list settings.  Points whose complete lists are already there
+    are not fitted again, so a stopped search resumes where it was, and new data or
+    parameters start afresh.  Up to ``parallel_fits``
     points are fitted concurrently from driver threads (each result is the
     same as when fitted alone).  All points are then scored in one pass, with
     the grid id as a grouping key.
     """
     spark = prep.sparkSession
-    lists_dir = f"{state_dir}/lists"
-    lists_schema = "user_id int, book_id int, score float, rank_order int, point bigint"
-    try:
-        finished = {r["point"] for r in spark.read.schema(lists_schema).parquet(lists_dir).select("point").distinct().collect()}
-    except AnalysisException:
-        finished = set()
     tuning = prepared.tuning_training_set(prep)
     observed = _part(prep, splitting.VALIDATION_OBSERVED)
-    todo = [p for p in grid if int(p["grid_id"]) not in finished]
-    blocks = als.suggested_blocks(tuning) if todo else 1
-
-    def fit_point(point: dict) -> None:
-        model = als.fit_als(tuning, _params(point), blocks=blocks)
-        recs = recommend(model, observed.select("user_id"), observed, CANDIDATES, k)
-        write_parquet(recs, f"{lists_dir}/point={int(point['grid_id'])}")
-        model.userFactors.unpersist()
-        model.itemFactors.unpersist()
-
-    if todo:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(todo)))) as pool:
-            list(pool.map(fit_point, todo))
-
-    lists = spark.read.schema(lists_schema).parquet(lists_dir).withColumnRenamed("point", "grid_id")
+    source = sorted(prep.inputFiles())
+
+    def point_lists(point: dict) -> DataFrame:
+        settings = repr((source, _params(point), k, CANDIDATES, als.BLOCKS))
+        path = f"{state_dir}/lists/{hashlib.md5(settings.encode()).hexdigest()}"
+        if (found := finished_table(spark, path, LISTS_SCHEMA)) is None:
+            model = als.fit_als(tuning, _params(point))
+            found = write_once(recommend(model, observed.select("user_id"), observed, CANDIDATES, k).select(*LIST_COLUMNS), path)
+        return found.withColumn("grid_id", F.lit(int(point["grid_id"])).cast("bigint"))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(grid)))) as pool:
+        lists = reduce(DataFrame.unionByName, pool.map(point_lists, grid))
     relevant = _relevant(prep, splitting.VALIDATION_HELDOUT, "validation")
     per_user = evaluation.per_user_metrics(lists, relevant, k, group_cols=("grid_id",))
     params = spark.createDataFrame(

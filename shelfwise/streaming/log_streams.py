@@ -137,9 +137,13 @@ def _read_counts(spark: SparkSession, source: str, work: str, max_files: int | N
     out = f"{work}/changes"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-        if on_batch is not None:
-            on_batch(batch, batch_id)
+        batch.persist()
+        try:
+            write_batch(batch, out, batch_id)
+            if on_batch is not None:
+                on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     run_available(counts, f"{work}/checkpoint", publish, output_mode="update")
     compact(spark, work, READ_COUNTS_SCHEMA, _latest_read_rows)
