@@ -70,6 +70,15 @@ def _as_long(values: list[np.uint64] | np.ndarray) -> pa.Array:
     return pa.array(np.asarray(values, dtype=np.uint64).view(np.int64), pa.int64())
 
 
+def _common(sets: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that ``least`` or more of the sets have, and how many have them."""
+    held = np.concatenate(sets)
+    held.sort()
+    reach = max(0, len(held) - least + 1)
+    shingles = np.unique(held[:reach][held[:reach] == held[least - 1:]])
+    return shingles.view(np.int64), np.searchsorted(held, shingles, "right") - np.searchsorted(held, shingles, "left")
+
+
 def describe_sets(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> DataFrame:
     """One row per document: two hashes of its whole set, its minima and signature.
 
@@ -78,10 +87,8 @@ def describe_sets(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=_SLICE):
-            sets = shingle_sets(utf8(batch), size)
-            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-            common = counts >= 4
-            pairs = [{"shingle": int(s), "docs": int(c)} for s, c in zip(shingles[common].view(np.int64), counts[common], strict=True)]
+            sets = [own for piece in text_slices(iter([batch])) for own in shingle_sets(utf8(piece), size)]
+            pairs = [{"shingle": int(s), "docs": int(c)} for s, c in zip(*_common(sets, 4), strict=True)]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_key"), pa.array([len(own) for own in sets], pa.int64()),
                 _as_long([mix(own).sum(dtype=np.uint64) for own in sets]), _as_long([mix(~own).sum(dtype=np.uint64) for own in sets]),

@@ -14,8 +14,8 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
-#: Bytes hashed at a time; a longer single word makes a longer block.
-_BLOCK = 1 << 21
+#: Bytes hashed at a time, few enough for the processor's cache; a longer single word makes a longer block.
+_BLOCK = 1 << 18
 _powers: dict[str, np.ndarray] = {}
 
 
