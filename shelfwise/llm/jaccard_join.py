@@ -9,9 +9,10 @@ threshold.  No linked pair is missed and no pair is taken on trust:
    each, however many there are.
 3. Linked sets must share one of the first quarter of their shingles, in any
    fixed order.  Classes meet in tiles of such a shingle and a band of set sizes; tiles
-   whose classes are all linked by now need no work.  In the others, pairs compare bitmap
-   signatures: a bit set on one side only proves a shingle that the other side lacks,
-   which bounds the overlap from above.
+   whose classes are all linked by now need no work.  In the others, a pair meets at
+   its first common shingle; what follows it on both sides bounds the overlap from
+   above.  So do the pair's bitmap signatures: a bit set on one side only proves a
+   shingle that the other side lacks.
 4. Pairs that the bound lets through are compared exactly, as sorted arrays.
 
 Shingles that many documents have come last in the order of step 3, so tiles of
@@ -40,6 +41,8 @@ FREQUENT_SHINGLES = 200_000
 _SLICE = 16_000_000
 #: Bits of the table that screens documents before their texts move (8 MB).
 _SCREEN_BITS = 1 << 26
+#: Tiles that a class remembers from earlier in the order, to leave out pairs that met there.
+_REMEMBERED = 8
 #: Members of a group that one task compares with the group's first.
 _GROUP_PART = 2_000
 
@@ -102,13 +105,16 @@ def describe_sets(docs: DataFrame, size: int = WORDS_PER_SHINGLE) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(shingle, set_a): the shingles of which linked sets must share one, once per task for equal sets."""
+    """(shingle, set_a, rest): the shingles of which linked sets must share one, once per task for equal sets.
+
+    ``rest`` counts the set's shingles from this one to the end of the order.
+    """
     held = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, seen = held.value, set()
         for batch in text_slices(batches):
-            keys, owners = [], []
+            keys, owners, rests = [], [], []
             for own in shingle_sets(utf8(batch), size):
                 name = mix(own).sum(dtype=np.uint64)
                 if not len(own) or name in seen:
@@ -119,10 +125,23 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) ->
                     own = np.concatenate([own[~is_last], own[is_last]])
                 keys.append(own[:len(own) - -(-percent * len(own) // 100) + 1])
                 owners.append(np.full(len(keys[-1]), name, dtype=np.uint64))
+                rests.append(len(own) - np.arange(len(keys[-1]), dtype=np.int64))
             if keys:
-                yield pa.RecordBatch.from_arrays([_as_long(np.concatenate(keys)), _as_long(np.concatenate(owners))], ["shingle", "set_a"])
+                yield pa.RecordBatch.from_arrays(
+                    [_as_long(np.concatenate(keys)), _as_long(np.concatenate(owners)), pa.array(np.concatenate(rests))], ["shingle", "set_a", "rest"])
+
+    return docs.select("text").mapInArrow(run, "shingle long, set_a long, rest long")
 
-    return docs.select("text").mapInArrow(run, "shingle long, set_a long")
+
+def _first_meeting(percent: int) -> Column:
+    """Whether sides a and b of a tile may link and meet here first.
+
+    Both remember a few earlier tiles; a common one means that they met before.
+    Pairs with more tiles between can meet again, but none is left out everywhere.
+    """
+    overlap = F.least("a.rest", "b.rest")
+    met_before = F.coalesce(F.arrays_overlap("a.earlier", "b.earlier"), F.lit(False))
+    return (100 * overlap >= percent * (F.col("a.size") + F.col("b.size") - overlap)) & ~met_before
 
 
 def _may_link(percent: int) -> Column:
@@ -234,24 +253,26 @@ def link_documents(docs: DataFrame, size: int = WORDS_PER_SHINGLE, percent: int
     tile = Window.partitionBy("shingle")
     shared = (
         _prefixes(docs, frequent_sorted, size, percent)
-        .select("shingle", "set_a", F.min("set_a").over(tile).alias("low"), F.max("set_a").over(tile).alias("high"))
-        .where("low < high").select("shingle", "set_a").distinct()
+        .select("shingle", "set_a", "rest", F.min("set_a").over(tile).alias("low"), F.max("set_a").over(tile).alias("high"))
+        .where("low < high").select("shingle", "set_a", "rest").distinct()
     )
     located = classes.join(linked, F.col("node") == F.col("of_node"), "left").select(
         "set_a", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     # A tile holds one band of sizes; sets small enough to link with the next band visit it too.
     band = F.floor(F.log("n_shingles") / float(np.log(100 / percent))).cast("int")
-    placed = shared.join(located, "set_a").select("shingle", "node", "component", band.alias("own_band"), F.explode(F.array(band, band + 1)).alias("band"))
+    before = Window.partitionBy("set_a").orderBy(F.desc("rest")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.array_compact(F.array([F.nth_value("shingle", place).over(before) for place in range(1, _REMEMBERED + 1)]))
+    placed = shared.withColumn("earlier", earlier).join(located, "set_a").select(
+        "shingle", "node", "component", F.col("n_shingles").alias("size"), "rest", "earlier", band.alias("own_band"), F.explode(F.array(band, band + 1)).alias("band"))
     tile = Window.partitionBy("shingle", "band")
     open_tiles = stored(
         placed.select("*", F.min("component").over(tile).alias("low"), F.max("component").over(tile).alias("high"), F.max("own_band").over(tile).alias("top"))
-        .where("low < high and top = band").select("shingle", "band", "node", "component", (F.col("own_band") == F.col("band")).alias("at_home")), "open_tiles")
-    sized = open_tiles.join(classes.select("node", F.col("n_shingles").alias("size"), "signature"), "node")
+        .where("low < high and top = band").select("shingle", "band", "node", "component", "size", "rest", "earlier", (F.col("own_band") == F.col("band")).alias("at_home")), "open_tiles")
     meet = (
         (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.band") == F.col("b.band")) & (F.col("a.at_home") | F.col("b.at_home"))
-        & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
-    pairs = sized.alias("a").join(sized.alias("b"), meet).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    more = verified_links(stored(pairs, "tile_pairs"), classes, docs, size, percent)
+        & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & _first_meeting(percent))
+    met = open_tiles.alias("a").join(open_tiles.alias("b"), meet).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    more = verified_links(stored(_bounded(met, classes, percent), "tile_pairs"), classes, docs, size, percent)
     found = stored(connected_components(links.unionByName(more)), "jaccard_components")
     groups = classes.join(found, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     return sets.join(groups.distinct(), ["set_a", "set_b"], "left").select(

@@ -46,6 +46,8 @@ def test_all_links_are_found(spark):
             rows.append(" ".join(words))
             words = _edited(rng, words, rng.choice([0, 1, len(words) // 45, len(words) // 30]))
     rows += [" ".join(passage + [f"x{rng.random()}" for _ in range(rng.choice([5, 12, 20, 70]))]) for _ in range(120)]
+    base = [f"b{i}" for i in range(150)]  # many copies of one text, about as similar as the threshold asks
+    rows += [" ".join(_edited(rng, base, rng.choice([2, 3, 4]))) for _ in range(80)]
     rows += ["", None, " \t\n", "Ünï", "ünï", "one two", "ONE  two", "one two one two one two one two one", "é " * 300]
     rng.shuffle(rows)
     table = [(i, text, "clash") for i, text in enumerate(rows)]
