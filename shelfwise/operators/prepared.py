@@ -16,6 +16,7 @@ from shelfwise.operators.interactions import clean_ratings
 from shelfwise.operators.splitting import (
     SAMPLE_PERCENT,
     SAMPLE_SEED,
+    SPLIT_NAMES,
     TEST_HELDOUT,
     TEST_OBSERVED,
     TRAIN,
@@ -97,11 +98,33 @@ def observed_heldout_overlap(prepared: DataFrame) -> DataFrame:
     )
 
 
+def train_reader_overlap(prepared: DataFrame) -> DataFrame:
+    """Per evaluation split: distinct readers of train, of the split, and of both; always four rows.
+
+    Readers are reduced to one row of flags each, so the totals need no join.
+    """
+    per_reader = prepared.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        *[F.max(F.col("split") == name).alias(name) for name in SPLIT_NAMES]
+    )
+    per_split = [
+        F.struct(
+            F.lit(name).alias("split"),
+            F.count_if(F.col(name)).alias("split_users"),
+            F.count_if(F.col(name) & F.col(TRAIN)).alias("shared_users"),
+        )
+        for name in _COHORT_OF_SPLIT
+    ]
+    totals = per_reader.agg(F.count_if(F.col(TRAIN)).alias("train_users"), F.array(*per_split).alias("splits"))
+    return totals.select("train_users", F.inline("splits")).select("split", "train_users", "split_users", "shared_users")
+
+
 def prepared_summary(prepared: DataFrame) -> DataFrame:
-    """Rows and distinct readers per prepared split.
+    """Rows and distinct readers of each of the five prepared splits; an empty split has zeros.
 
     Readers are counted per (split, reader) first, so no split's readers
     gather in one task.
     """
     per_reader = prepared.groupBy("split", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_reader.groupBy("split").agg(F.sum("n").alias("rows"), F.count("user_id").alias("users"))
+    counts = per_reader.groupBy("split").agg(F.sum("n").alias("rows"), F.count("user_id").alias("users"))
+    frame = prepared.sparkSession.createDataFrame([(name,) for name in SPLIT_NAMES], "split string")
+    return frame.join(counts, "split", "left").fillna(0, ["rows", "users"])

@@ -133,8 +133,8 @@ def recommendation_sample_rows(spark: SparkSession, data_dir: str, model: str =
 
 
 def recommendation_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = DEFAULT_SAMPLE_MODEL) -> DataFrame:
-    """Write the sample lists as one CSV file with a header, ordered by reader and rank."""
+    """Write the sample lists as one CSV file with a header, ordered by reader and rank; returns the written rows."""
     out = out_dir or new_work_dir(spark, "recommendation_sample")
     sample = recommendation_sample_rows(spark, data_dir, model)
-    write_report_csv(sample, f"{out}/sample_csv", order_by=["user_id", "rank_order"])
-    return sample
+    path = write_report_csv(sample, f"{out}/sample_csv", order_by=["user_id", "rank_order"])
+    return spark.read.schema(sample.schema).option("header", "true").csv(path).orderBy("user_id", "rank_order")

@@ -15,7 +15,7 @@ from shelfwise.operators import evaluation, popularity, prepared, signals, split
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.views import register_split_views
-from shelfwise.sources.writers import write_parquet
+from shelfwise.sources.writers import write_parquet, write_report_csv
 
 
 def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,23 +60,43 @@ def prepared_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.prepare_inputs(rows, cohorts)
 
 
+def _written_inputs(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    rows = prepared_inputs(spark, data_dir)
+    path = write_parquet(rows, f"{out}/prepared", partition_by=["split"])
+    return spark.read.schema(rows.schema).parquet(path).select("split", "user_id", "book_id", "rating", "is_read")
+
+
+def write_input_reports(prep: DataFrame, out: str) -> None:
+    """Write two small CSV reports on prepared inputs.
+
+    ``prepared_summary_csv`` has rows and distinct readers per split;
+    ``overlap_csv`` has each cohort's readers with observed rows, held-out rows and both.
+    """
+    write_report_csv(prepared.prepared_summary(prep), f"{out}/prepared_summary_csv", order_by=["split"])
+    write_report_csv(prepared.observed_heldout_overlap(prep), f"{out}/overlap_csv", order_by=["split"])
+
+
 def prepare_experiment_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare and write the five explicit-experiment input tables, partitioned by split.
+    """Prepare and write the five explicit-experiment input tables, partitioned by split, and reports on them.
 
     Writing the prepared rows once cuts the lineage of everything downstream
     (fits, scoring, evaluation all restart from files after a lost executor).
     Returns the written table.
     """
     out = out_dir or new_work_dir(spark, "prepare_experiment_inputs")
-    path = write_parquet(prepared_inputs(spark, data_dir), f"{out}/prepared", partition_by=["split"])
-    return spark.read.parquet(path).select("split", "user_id", "book_id", "rating", "is_read")
+    written = _written_inputs(spark, data_dir, out)
+    write_input_reports(written, out)
+    return written
 
 
 def prepared_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and distinct readers of each prepared split, queried in SQL over per-split views."""
+    """Rows and distinct readers of each prepared split, queried in SQL over per-split views.
+
+    The prepared rows are written once, partitioned by split, so each view reads only its own files.
+    """
     names = [splitting.TRAIN, splitting.VALIDATION_OBSERVED, splitting.VALIDATION_HELDOUT,
              splitting.TEST_OBSERVED, splitting.TEST_HELDOUT]
-    views = register_split_views(prepared_inputs(spark, data_dir), names, prefix="prepared_")
+    views = register_split_views(_written_inputs(spark, data_dir, new_work_dir(spark, "prepared_split_summary")), names, prefix="prepared_")
     query = " UNION ALL ".join(
         f"SELECT '{name}' AS split, count(*) AS rows, count(DISTINCT user_id) AS users FROM {view}"
         for name, view in zip(names, views)
@@ -89,6 +109,11 @@ def observed_heldout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.observed_heldout_overlap(prepared_inputs(spark, data_dir))
 
 
+def prepared_user_overlap_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers shared between the prepared train rows and each prepared evaluation split; none should be."""
+    return prepared.train_reader_overlap(prepared_inputs(spark, data_dir))
+
+
 def tuning_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows for tuning: cleaned train sample plus validation cohort observed rows."""
     return prepared.tuning_training_set(prepared_inputs(spark, data_dir))

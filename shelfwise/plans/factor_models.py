@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import als, approx_topn, candidates, evaluation, popularity, prepared, signals, splitting
 from shelfwise.operators.als import AlsParams
-from shelfwise.plans.delivered_splits import prepared_inputs
+from shelfwise.plans.delivered_splits import prepared_inputs, write_input_reports
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.writers import finished_table, input_state, write_once, write_parquet, write_report_csv
@@ -270,8 +270,7 @@ def explicit_als_experiment(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     work = out_dir or new_work_dir(spark, "explicit_als_experiment")
     prep = write_prepared(spark, data_dir, work)
-    write_report_csv(prepared.prepared_summary(prep), f"{work}/prepared_summary_csv", order_by=["split"])
-    write_report_csv(prepared.observed_heldout_overlap(prep), f"{work}/overlap_csv", order_by=["split"])
+    write_input_reports(prep, work)
     results = run_grid(prep, grid_points(spark, data_dir, EXPLICIT), f"{work}/grid_state")
     write_report_csv(results, f"{work}/validation_results_csv", order_by=["grid_id"])
     test_row, _ = _refit_and_test(prep, best_point(results), work)

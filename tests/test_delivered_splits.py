@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfwise.operators.prepared import prepared_summary, train_reader_overlap
 from shelfwise.plans import delivered_splits as jobs
 from shelfwise.plans import delivered_splits_sql as ref
 from tests.compare import assert_same_rows
@@ -49,3 +50,21 @@ def test_load_split_tables_sets_unknown_rows_aside(spark, request, folder, tmp_p
 def test_prepare_experiment_inputs_writes_table(spark, small_dir, tmp_path):
     out = jobs.prepare_experiment_inputs(spark, small_dir, str(tmp_path))
     assert_same_rows(out, duck_for(small_dir).execute(ref.PREPARE_EXPERIMENT_INPUTS_SQL).fetchall())
+    summary = spark.read.schema("split string, rows long, users long").csv(f"{tmp_path}/prepared_summary_csv", header=True)
+    assert_same_rows(summary, duck_for(small_dir).execute(ref.PREPARED_SPLIT_SUMMARY_SQL).fetchall())
+    overlap = spark.read.schema("split string, observed_users long, heldout_users long, overlap_users long").csv(f"{tmp_path}/overlap_csv", header=True)
+    assert_same_rows(overlap, duck_for(small_dir).execute(ref.OBSERVED_HELDOUT_OVERLAP_SQL).fetchall())
+
+
+def test_train_readers_in_evaluation_splits(spark):
+    rows = [("train", 1), ("train", 1), ("train", 2), ("train", None), ("test_observed", 2), ("test_observed", 3), ("test_heldout", 3), ("test_heldout", None)]
+    table = spark.createDataFrame(rows, "split string, user_id int")
+    got = {tuple(row) for row in train_reader_overlap(table).collect()}
+    assert got == {("validation_observed", 2, 0, 0), ("validation_heldout", 2, 0, 0), ("test_observed", 2, 2, 1), ("test_heldout", 2, 1, 0)}
+    assert {tuple(row)[1:] for row in train_reader_overlap(table.limit(0)).collect()} == {(0, 0, 0)}
+
+
+def test_summary_shows_empty_splits(spark):
+    rows = spark.createDataFrame([("train", 1, 7), ("train", 1, 8), ("train", 2, 7)], "split string, user_id int, book_id int")
+    got = {row.split: (row.rows, row.users) for row in prepared_summary(rows).collect()}
+    assert got == {"train": (3, 2), "validation_observed": (0, 0), "validation_heldout": (0, 0), "test_observed": (0, 0), "test_heldout": (0, 0)}
