@@ -9,7 +9,8 @@
 
 A line also stays in near copies of the document that keeps it, such as mirrored
 pages: those share their whole text, not boilerplate, and are left to
-document-level de-duplication.  Small sketches of the documents' words tell them.
+document-level de-duplication.  Only documents that it links directly count as near
+copies: their word shingles are compared exactly, with its threshold.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.jaccard_join import PERCENT, WORDS_PER_SHINGLE
 from shelfwise.llm.staging import stored
 
 #: Sites that must carry a line before it counts as boilerplate.
@@ -24,12 +26,11 @@ MIN_SITES = 5
 #: The same for lines of ``LONG_LINE_CHARS`` or more, which nobody writes twice by chance.
 LONG_LINE_MIN_SITES = 2
 LONG_LINE_CHARS = 200
-#: Hashes in a document's word sketch, and the share of them that near copies have in common.
-SKETCH_WORDS = 32
-COPY_LIKENESS = 0.7
 #: Estimates this close to the threshold (as a share of it) are counted exactly; over three standard errors.
 NEAR = 0.1
 _LOG2_REGISTERS = 12
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_SPACES = "\t\n\x0b\x0c\r"
 
 
 def _line_keys(text: Column) -> Column:
@@ -63,10 +64,28 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, long_min_sit
     return spread.where(~is_near).select(columns).unionByName(exact.select(columns))
 
 
-def _word_sketch(text: Column) -> Column:
-    """The smallest hashes of the distinct words: two documents share as large a part of them as of their words."""
-    words = F.transform(F.split(F.translate(text, "\n", " "), " "), lambda word: F.xxhash64(word))
-    return F.slice(F.array_sort(F.array_distinct(words)), 1, SKETCH_WORDS)
+def _shingles(text: Column) -> Column:
+    """Hashes of the distinct word shingles, by the rules of `jaccard_join.shingle_sets`."""
+    words = F.array_remove(F.split(F.translate(text, _UPPER + _SPACES, _LOWER + " " * len(_SPACES)), " "), "")
+
+    def windows(held: Column) -> Column:
+        starts = F.slice(held, 1, F.greatest(F.size(held) - (WORDS_PER_SHINGLE - 1), F.lit(1)))
+        return F.transform(starts, lambda word, at: F.xxhash64(word, *(F.get(held, at + step) for step in range(1, WORDS_PER_SHINGLE))))
+
+    # As the only element of an array, the word hashes are computed once and not for every window.
+    return F.array_distinct(F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), windows)[0])
+
+
+def _near_copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The (page, keeper) of ``pairs`` whose shingle sets reach the similarity; ``texts`` has page and text."""
+    # Written first, lists that turn out small are broadcast and the texts need not move.
+    pairs = stored(pairs, "line_page_pairs")
+    sides = stored(pairs.select("page").unionByName(pairs.select(F.col("keeper").alias("page"))).distinct(), "line_page_sides")
+    sets = stored(texts.join(sides, "page").dropDuplicates(["page"]).select("page", _shingles(F.col("text")).alias("shingles")), "line_page_shingles")
+    side = lambda name: sets.select(F.col("page").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+    common = F.size(F.array_intersect("page_shingles", "keeper_shingles"))
+    return pairs.join(side("page"), "page").join(side("keeper"), "keeper").where(
+        100 * common >= PERCENT * (F.size("page_shingles") + F.size("keeper_shingles") - common)).select("page", "keeper")
 
 
 def remove_boilerplate(docs: DataFrame, site_column: str = "source", min_sites: int = MIN_SITES, long_min_sites: int = LONG_LINE_MIN_SITES) -> DataFrame:
@@ -81,21 +100,22 @@ def remove_boilerplate(docs: DataFrame, site_column: str = "source", min_sites:
     text = F.col("doc.text")
     keys = F.transform(F.arrays_zip(_line_keys(text).alias("line"), F.split(text, "\n", -1).alias("part")),
                        lambda each: F.struct(each["line"].alias("line"), (F.length(each["part"]) >= LONG_LINE_CHARS).alias("is_long")))
+    page = F.struct(F.col("doc.doc_id").alias("doc_id"), F.xxhash64(text).alias("text_key"))
     pages = stored(whole.where(text != "").select(
-        F.col("doc.doc_id").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(f"doc.{site_column}").alias("site"),
-        _word_sketch(text).alias("sketch"), F.array_distinct(F.filter(keys, lambda key: key["line"].isNotNull())).alias("lines")), "page_lines")
-    lines = pages.select("doc_id", "text_key", "site", F.inline("lines"))
-    keepers = pages.select(F.col("doc_id").alias("first_doc"), F.col("sketch").alias("keeper")).dropDuplicates(["first_doc"])
-    removable = boilerplate_lines(lines, min_sites, long_min_sites).join(keepers, "first_doc", "left")
-    own = pages.select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "sketch").dropDuplicates(["own_id", "own_key"])
-    common = F.size(F.array_intersect("sketch", "keeper"))
-    removed = (
-        lines.join(removable, "line")
-        .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-        .join(own, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
-        .where(F.col("keeper").isNull() | (common < COPY_LIKENESS * F.greatest(F.size("sketch"), F.size("keeper"))))
-        .groupBy("own_id", "own_key").agg(F.collect_set("line").alias("removed"))
-    )
+        page.alias("page"), F.col(f"doc.{site_column}").alias("site"), F.size(_shingles(text)).alias("size"),
+        F.array_distinct(F.filter(keys, lambda key: key["line"].isNotNull())).alias("lines")), "page_lines")
+    lines = pages.select("page", "page.doc_id", "site", "size", F.inline("lines"))
+    keepers = pages.select(F.col("page.doc_id").alias("first_doc"), F.col("page").alias("keeper"), F.col("size").alias("keeper_size")).distinct()
+    removable = boilerplate_lines(lines, min_sites, long_min_sites).join(keepers, "first_doc")
+    uses = stored(lines.join(removable, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_doc"))).select("page", "line", "keeper", "size", "keeper_size").distinct(), "line_uses")
+    is_same_text = F.col("page.text_key") == F.col("keeper.text_key")
+    smaller, larger = F.least("size", "keeper_size"), F.greatest("size", "keeper_size")
+    may_be_copy = ~is_same_text & (smaller > 0) & (100 * smaller >= PERCENT * larger)
+    copies = _near_copies(uses.where(may_be_copy).select("page", "keeper").distinct(), whole.where(text != "").select(page.alias("page"), text.alias("text")))
+    removed = stored(
+        uses.join(copies.withColumn("is_copy", F.lit(True)), ["page", "keeper"], "left")
+        .groupBy("page", "line").agg(F.max(F.coalesce("is_copy", is_same_text)).alias("is_copy")).where(~F.col("is_copy"))
+        .groupBy(F.col("page.doc_id").alias("own_id"), F.col("page.text_key").alias("own_key")).agg(F.collect_set("line").alias("removed")), "removed_lines")
     joined = whole.join(removed, F.col("doc.doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64(text) == F.col("own_key")), "left")
     parts = F.arrays_zip(F.split(text, "\n", -1).alias("line"), _line_keys(text).alias("key"))
     kept = F.filter(parts, lambda part: part["key"].isNull() | ~F.array_contains("removed", part["key"]))

@@ -3,7 +3,10 @@
 import random
 from collections import defaultdict
 
-from shelfwise.llm.site_spread_lines import remove_boilerplate
+from pyspark.sql import functions as F
+
+from shelfwise.llm.jaccard_join import WORDS_PER_SHINGLE, shingle_sets
+from shelfwise.llm.site_spread_lines import _shingles, remove_boilerplate
 
 DOCS = "doc_id long, text string, source string, line string, removed string"
 
@@ -42,5 +45,25 @@ def test_lines_on_many_sites_stay_in_one_document_only(spark):
     assert got.where("n_removed > 0").count() > 50
 
 
+def test_short_documents_around_one_passage_lose_it(spark):
+    say = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    passage = say("shared", 100)
+    rows = [(i, passage + "\n" + say(f"own{i}.", 25), f"s{i}", None, None) for i in range(8)]  # 80 % of the words in common, 66 % of the shingles
+    rows += [(10, passage.upper() + "\r\n" + rows[0][1].split("\n")[1] + " end", "s10", None, None)]
+    rows += [(20 + i, rows[0][1] + f" end{i}", "s20", None, None) for i in range(2)] + [(None, rows[0][1] + " end", None, None, None), (None, rows[1][1], None, None, None)]
+    got = remove_boilerplate(spark.createDataFrame(rows, DOCS)).select("doc.doc_id", "doc.text", F.col("text").alias("cleaned")).collect()
+    assert len(got) == len(rows)
+    for row in got:
+        is_copy = row.text.lower().split()[100] == "own0.0"
+        assert row.cleaned == (row.text if is_copy else row.text.split("\n")[1]), row.doc_id
+
+
+def test_shingles_follow_the_rules_of_document_comparison(spark):
+    texts = ["", " \t\n", "one", "One two\tTHREE\nfour", "É é a B\x0bc\x0cd\re  f g", "a b c d e " * 4, "a b c d e"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", _shingles(F.col("text")).alias("found")).collect()
+    expected = shingle_sets([text.encode() for text in texts], WORDS_PER_SHINGLE)
+    assert {row.id: len(row.found) for row in rows} == {i: len(own) for i, own in enumerate(expected)}
+
+
 def test_empty_table(spark):
     assert remove_boilerplate(spark.createDataFrame([], DOCS)).count() == 0
