@@ -54,3 +54,16 @@ def test_context_reveals_identifiers_of_unknown_form(spark):
     assert got[101].spans == got[102].spans == ""
     assert all(got[i].spans.startswith(got[i].base) and got[i].base for i in range(30))
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_labels_and_following_words_reveal_identifiers(spark):
+    # All numbers and addresses are made up for the test.
+    seeds = [(i, f"w{'x' * i} Tel: +1 (555) 010-{1000 + i} and y{'x' * i} Email: user{i}@example.org and z{'x' * i} +1 (555) 010-{2000 + i} (mobile)") for i in range(20)]
+    cases = {
+        "Tel: 555-010-777": "phone:5:16", "so Tel: 555 010 777, yes": "phone:8:19", "Email: jane at example dot org": "email:7:30",
+        "ask 555-010-778 (mobile)": "phone:4:15", "Tel: 555-010-771 Tel: 555-010-772": "phone:5:16,phone:22:33", "Tel: +1 (555) 010-9999 Tel: 555-010-773": "phone:5:22,phone:28:39",
+        "this and 555-010-779 that": "", "and version 12.10.2026 and more": "", "look at example dot org": "",
+    }
+    rows = seeds + [(100 + i, text) for i, text in enumerate(cases)] + [(200 + i, "this and that and more") for i in range(20)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id between 100 and 199")
+    assert {list(cases)[row.doc_id - 100]: row.spans for row in found.select("doc_id", span_list("spans").alias("spans")).collect()} == cases
