@@ -282,11 +282,16 @@ def link_documents(docs: DataFrame, size: int = WORDS_PER_SHINGLE, percent: int
 def drop_near_duplicates(docs: DataFrame, size: int = WORDS_PER_SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs``, all columns kept, with one document of each linked group: that with the smallest id.
 
-    Rows without an id go only when a document with an id has the same shingles.
+    Rows without an id go when a document with an id has the same shingles.  Of rows that
+    repeat an id and text, or a text without an id, one stays: the first as JSON.  Different
+    texts under one id all stay, as do rows without words.
     """
     groups = link_documents(docs, size, percent)
-    gone = groups.where(F.col("component_id").isNotNull() & ~F.col("component_id").eqNullSafe(F.col("doc_id")))
-    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
+    is_gone = F.col("component_id").isNotNull() & ~F.col("component_id").eqNullSafe(F.col("doc_id"))
+    marked = stored(
+        groups.groupBy(F.col("doc_id").alias("marked_id"), F.col("text_key").alias("marked_key"))
+        .agg(F.max(is_gone).alias("is_gone"), ((F.count("*") > 1) & (F.max("n_shingles") > 0)).alias("is_repeated")).where("is_gone or is_repeated"), "marked_documents")
     whole = docs.select(F.struct("*").alias("doc"))
-    return whole.join(
-        gone, F.col("doc.doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("doc.text") == F.col("gone_key")), "left_anti").select("doc.*")
+    is_marked = F.col("doc.doc_id").eqNullSafe(F.col("marked_id")) & (F.xxhash64("doc.text") == F.col("marked_key"))
+    repeated = whole.join(marked.where("not is_gone"), is_marked).groupBy("marked_id", "marked_key").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+    return whole.join(marked, is_marked, "left_anti").unionByName(repeated.select("doc")).select("doc.*")

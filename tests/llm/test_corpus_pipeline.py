@@ -24,7 +24,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     copies = [row(500 + i, docs[0][1] + f" end{i}") for i in range(10)]
     item = say(40)
     leaked = [row(600 + i, say(20) + " " + item + " " + say(20)) for i in range(5)]
-    odd = [row(None, say(50)), (700, None, None, None, None, None, None), row(701, ""), docs[7]]
+    nameless = row(None, say(50))
+    odd = [nameless, nameless, (700, None, None, None, None, None, None), row(701, ""), docs[7]]
     _write(spark, tmp_path, docs + toxic + spread + copies + leaked + odd, [(1, item), (2, None)],
            [(doc[0], 1, int(300 <= doc[0] < 400)) for doc in docs + toxic] + [(None, 0, 1), (5, None, None)])
 
@@ -42,6 +43,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     lines = spark.read.parquet(f"{tmp_path}/line_dedup").where("doc_id between 400 and 499")
     assert [r.doc_id for r in lines.collect() if passage in r.text] == [400]
     assert stages["near_duplicates"] == stages["line_dedup"] - ids(copies)
+    rows = spark.read.parquet(f"{tmp_path}/near_duplicates")
+    assert rows.count() == len(stages["near_duplicates"])  # repeated rows stay once, with and without an id
     assert stages["decontamination"] == stages["near_duplicates"] - ids(leaked)
     assert stages["mixing"] == stages["decontamination"]
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == kept.count()
