@@ -52,18 +52,33 @@ def plain_address(url: Column) -> Column:
     return F.concat(F.lit("//"), host, path, F.when(F.trim(query, F.lit("&")) != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` segments resolved."""
+    def step(kept: Column, part: Column) -> Column:
+        return F.when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/", -1)
+    return F.when(path.contains("/."), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")).otherwise(path)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target): where pages (url, html) redirect by a refresh tag, and the canonical links they declare.
 
-    Targets that start with ``/`` are taken on the page's own host.
+    Relative targets are taken from the page's own address.  Links that lead to no page, like ``mailto:``, are left out.
     """
     canonical = F.regexp_extract("html", r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract("html", r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     scheme = F.regexp_extract("url", r"^(.*?):", 1)
+    path, rest = F.regexp_extract("link", r"^([^?#]*)", 1), F.regexp_extract("link", r"(?s)^[^?#]*(.*)", 1)
+    own = F.when(url_path(F.col("url")) == "", "/").otherwise(url_path(F.col("url")))
+    own_query = F.when(F.col("link").startswith("#"), F.regexp_extract("url", r"^[^?#]*(\?[^#]*)", 1)).otherwise("")
+    full_path = (
+        F.when(path == "", F.concat(own, own_query)).when(path.startswith("/"), _without_dots(path))
+        .otherwise(_without_dots(F.concat(F.regexp_extract(own, r"(?s)^(.*/)", 1), path))))
     target = (
         F.when(F.col("link").startswith("//"), F.concat(scheme, F.lit(":"), "link"))
-        .when(F.col("link").startswith("/"), F.concat(scheme, F.lit("://"), url_host(F.col("url")), "link"))
-        .when(F.col("link").contains("://"), F.col("link")))
+        .when(F.col("link").rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(F.col("link").contains("://"), F.col("link")))
+        .when(F.col("url").contains("://"), F.concat(scheme, F.lit("://"), url_host(F.col("url")), full_path, rest)))
     links = pages.where("url is not null").select("url", F.explode(F.array(canonical, refresh)).alias("link")).where("link != ''")
     return links.select("url", target.alias("target")).where("target is not null")
 

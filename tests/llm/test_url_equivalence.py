@@ -1,6 +1,6 @@
 """URL verdicts by rule, by alias, and by neither."""
 
-from shelfwise.llm.url_equivalence import judge_pages
+from shelfwise.llm.url_equivalence import judge_pages, page_links
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/bad/")]
 
@@ -23,3 +23,15 @@ def test_rules_and_aliases(spark):
     assert found[8][1:] == found[9][1:] == (None, "allow") and found[12][1:] == ("com/bad/", "block")
     assert found[10][2] == found[11][2] == "allow" and found[14][2] == "block"
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
+
+
+def test_relative_targets(spark):
+    page = "http://a.org/x/y/page.html?q=1#top"
+    targets = {
+        "page2.html": "http://a.org/x/y/page2.html", "?id=3": "http://a.org/x/y/page.html?id=3", "../z": "http://a.org/x/z", "./z?u=http://b.org/../c": "http://a.org/x/y/z?u=http://b.org/../c",
+        "../../../../z": "http://a.org/z", "..": "http://a.org/x/", "/k/./l/../m": "http://a.org/k/m", "#end": "http://a.org/x/y/page.html?q=1#end",
+        "//b.org/p": "http://b.org/p", "https://b.org/p": "https://b.org/p", "mailto:me": None, ".hidden/a": "http://a.org/x/y/.hidden/a",
+    }
+    rows = [(page, f'<link rel="canonical" href="{target}">') for target in targets] + [("http://a.org", '<meta http-equiv="refresh" content="0; url=next">')]
+    found = [row.target for row in page_links(spark.createDataFrame(rows, "url string, html string")).collect()]
+    assert sorted(found) == sorted([target for target in targets.values() if target] + ["http://a.org/next"])
