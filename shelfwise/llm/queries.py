@@ -15,6 +15,7 @@ from shelfwise.llm import (
     site_spread_lines,
     toxicity_grammar,
     url_equivalence,
+    vector_search,
     warc_archive,
 )
 from shelfwise.llm.staging import stored
@@ -124,3 +125,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, pii_bootstrap.KINDS), F.sha2(pii_bootstrap.span_list(F.col("base")), 256).alias("base_sha256"),
         pii_bootstrap.span_list(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings most alike to every fiftieth one, by cosine."""
+    return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
