@@ -49,7 +49,8 @@ BLOCKS_SQL = """
         SELECT conv_id, position, bytes, xxhash64(position, a, b) AS a, xxhash64(b, a, position) AS b FROM {{turns}}),
     packed AS (
         SELECT conv_id, (coalesce(position, 1) - 1) DIV {width} AS block, {slots}, count(position) AS held, coalesce(sum(bytes), 0) AS block_bytes,
-               coalesce(bit_xor(a), 0) AS own_a, coalesce(bit_xor(b), 0) AS own_b
+               coalesce(bit_xor(a) FILTER (WHERE position IS NOT NULL), 0) AS own_a,
+               coalesce(bit_xor(b) FILTER (WHERE position IS NOT NULL), 0) AS own_b
         FROM placed GROUP BY 1, 2),
     summed AS (
         SELECT *, coalesce(bit_xor(own_a) OVER earlier, 0) AS key_a, coalesce(bit_xor(own_b) OVER earlier, 0) AS key_b,
