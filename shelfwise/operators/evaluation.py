@@ -109,3 +109,18 @@ def summarize(per_user: DataFrame, frame: DataFrame, k: int = K) -> DataFrame:
         F.coalesce(F.col("num_eval_users"), F.lit(0)).cast("bigint").alias("num_eval_users"),
         *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in METRIC_COLUMNS],
     )
+
+
+def rating_error(rated: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per split: rated pairs, scored pairs, and root mean squared and mean absolute error of the predictions.
+
+    ``rated``: ``split`` per rated pair; ``scored``: ``split, rating, prediction``.  Both
+    splits always appear; the errors are null when no pair is scored.
+    """
+    miss = F.col("prediction") - F.col("rating")
+    errors = scored.groupBy("split").agg(
+        F.count("*").alias("scored_pairs"), F.sqrt(F.avg(miss * miss)).alias("rmse"), F.avg(F.abs(miss)).alias("mae"))
+    counts = rated.groupBy("split").agg(F.count("*").alias("rated_pairs"))
+    frame = rated.sparkSession.createDataFrame([("validation",), ("test",)], "split string")
+    return frame.join(counts, "split", "left").join(errors, "split", "left").select(
+        "split", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("rated_pairs", "scored_pairs")], "rmse", "mae")

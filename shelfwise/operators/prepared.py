@@ -35,27 +35,29 @@ _COHORT_OF_SPLIT = {
 
 def prepare_inputs(
     split_rows: DataFrame,
-    cohorts: DataFrame,
+    cohorts: DataFrame | None,
     sample_percent: int = SAMPLE_PERCENT,
     sample_seed: int = SAMPLE_SEED,
 ) -> DataFrame:
     """Cleaned train sample plus cleaned cohort rows of the four evaluation splits.
 
     ``cohorts``: ``split`` (validation/test), ``user_id`` -- at most one cohort
-    size of readers per split, which bounds the broadcast.  Returns
+    size of readers per split, which bounds the broadcast; without it all
+    evaluation readers take part.  Returns
     ``split, user_id, book_id, rating, is_read``; cleaning runs per split, so a
     pair has at most one row per split.
     """
     sample = train_row_sample(split_rows, sample_percent, sample_seed).withColumn("split", F.lit(TRAIN))
     cohort_of = F.create_map(*[F.lit(x) for kv in _COHORT_OF_SPLIT.items() for x in kv])
-    members = F.broadcast(cohorts.select(F.col("split").alias("_cohort"), "user_id"))
     evaluated = (
         split_rows.where(F.col("split").isin(*_COHORT_OF_SPLIT))
         .withColumn("_cohort", cohort_of[F.col("split")])
         .withColumn("user_id", F.col("user_id").cast("int"))
-        .join(members, ["_cohort", "user_id"], "left_semi")
-        .select("split", "user_id", "book_id", "is_read", "rating")
     )
+    if cohorts is not None:
+        members = F.broadcast(cohorts.select(F.col("split").alias("_cohort"), "user_id"))
+        evaluated = evaluated.join(members, ["_cohort", "user_id"], "left_semi")
+    evaluated = evaluated.select("split", "user_id", "book_id", "is_read", "rating")
     rows = sample.select("split", "user_id", "book_id", "is_read", "rating").unionByName(evaluated)
     return clean_ratings(rows, keys=("split",)).select("split", "user_id", "book_id", "rating", "is_read")
 

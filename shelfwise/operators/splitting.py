@@ -192,7 +192,7 @@ def write_experiment_splits(raw: DataFrame, work: str) -> DataFrame:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
     groups = stage(reader_groups(raw), "reader_groups")
     pairs = stage(evaluated_pairs(raw, groups), "evaluated_pairs")

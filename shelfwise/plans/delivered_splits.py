@@ -8,10 +8,12 @@ size parameters, which is what makes broadcasting them safe.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import evaluation, popularity, prepared, signals, split_checks, splitting
+from shelfwise.operators import evaluation, popularity, prepared, reach, signals, split_checks, splitting
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.views import register_split_views
@@ -177,3 +179,31 @@ def popularity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         _popularity_lists(rows), evaluation.relevant_heldout_pairs(rows), group_cols=()
     )
     return evaluation.summarize(per_user, _two_splits(spark))
+
+
+def evaluation_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per evaluation split: observed readers, the pool, the cohort, and cohort readers that can be evaluated."""
+    rows = _splits(spark, data_dir)
+    return reach.cohort_report(rows, splitting.evaluation_cohorts(rows), evaluation.relevant_heldout_pairs(rows))
+
+
+def recall_ceiling_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many relevant held-out books of the cohorts each of the four models could recommend at all."""
+    rows = _splits(spark, data_dir)
+    cohorts = splitting.evaluation_cohorts(rows).select("split", "user_id")
+    relevant = evaluation.relevant_heldout_pairs(rows).join(F.broadcast(cohorts), ["split", "user_id"], "left_semi")
+    prep = prepared.prepare_inputs(rows, cohorts)
+    trained = [
+        ("explicit_als", "validation", prepared.tuning_training_set(prep)), ("explicit_als", "test", prepared.final_training_set(prep)),
+        *[(model, split, signal) for model, signal in (("implicit_als", signals.implicit_signal(rows)), ("combined_als", signals.combined_signal(rows)))
+          for split in ("validation", "test")],
+    ]
+    # The popularity baseline serves every reader, but only with the books of its pool.
+    popular = popularity.popular_books(_pool_rows(rows)).select("book_id", F.explode(F.array(F.lit("validation"), F.lit("test"))).alias("split"))
+    everybody = {"user_id": cohorts, "book_id": popular}
+
+    def known(column: str) -> DataFrame:
+        tables = [table.select(F.lit(model).alias("model"), F.lit(split).alias("split"), column).distinct() for model, split, table in trained]
+        return reduce(DataFrame.unionByName, tables, everybody[column].select(F.lit("popularity").alias("model"), "split", column))
+
+    return reach.recall_ceiling(rows, relevant, known("user_id"), known("book_id"), ["popularity", "explicit_als", "implicit_als", "combined_als"])

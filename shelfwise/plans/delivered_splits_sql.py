@@ -152,3 +152,35 @@ FROM (VALUES ('train'), ('validation_observed'), ('validation_heldout'), ('test_
 LEFT JOIN prep p USING (split)
 GROUP BY s.split
 """
+
+EVALUATION_COHORT_REPORT_SQL = f"""
+WITH {_COHORTS}, {_RELEVANT}
+SELECT f.split,
+       (SELECT count(DISTINCT user_id) FROM split_rows r WHERE r.split = f.split || '_observed') AS observed_users,
+       (SELECT count(*) FROM cr WHERE cr.split = f.split) AS pool_users,
+       (SELECT count(*) FROM coh WHERE coh.split = f.split) AS cohort_users,
+       (SELECT count(DISTINCT rel.user_id) FROM rel JOIN coh USING (split, user_id) WHERE rel.split = f.split) AS evaluable_users
+FROM (VALUES ('validation'), ('test')) f(split)
+"""
+
+RECALL_CEILING_BY_MODEL_SQL = f"""
+WITH {_PREPARED}, {_RELEVANT}, {_POOL},
+frame AS (SELECT model, split FROM (VALUES ('popularity'), ('explicit_als'), ('implicit_als'), ('combined_als')) m(model),
+                                   (VALUES ('validation'), ('test')) s(split)),
+trained AS (
+    SELECT 'explicit_als' AS model, 'validation' AS split, user_id, book_id FROM prep WHERE split IN ('train', 'validation_observed')
+    UNION ALL SELECT 'explicit_als', 'test', user_id, book_id FROM prep WHERE split IN ('train', 'validation_observed', 'test_observed')
+    UNION ALL SELECT 'implicit_als', s, user_id, book_id FROM ({IMPLICIT_SIGNAL_SQL}), (VALUES ('validation'), ('test')) t(s)
+    UNION ALL SELECT 'combined_als', s, user_id, book_id FROM ({COMBINED_SIGNAL_SQL}), (VALUES ('validation'), ('test')) t(s)),
+pairs AS (
+    SELECT f.model, rel.split, rel.user_id,
+           NOT EXISTS (SELECT 1 FROM split_rows r WHERE r.split = rel.split || '_observed' AND r.user_id = rel.user_id AND r.book_id = rel.book_id)
+           AND CASE WHEN f.model = 'popularity' THEN rel.book_id IN (SELECT book_id FROM pool)
+                    ELSE EXISTS (SELECT 1 FROM trained t WHERE t.model = f.model AND t.split = f.split AND t.user_id = rel.user_id)
+                     AND EXISTS (SELECT 1 FROM trained t WHERE t.model = f.model AND t.split = f.split AND t.book_id = rel.book_id) END AS reachable
+    FROM frame f JOIN rel USING (split) JOIN coh USING (split, user_id)),
+readers AS (SELECT model, split, user_id, count(*) AS n, count(*) FILTER (WHERE reachable) AS r FROM pairs GROUP BY ALL)
+SELECT model, split, count(user_id) AS readers, CAST(coalesce(sum(n), 0) AS BIGINT) AS relevant_pairs,
+       CAST(coalesce(sum(r), 0) AS BIGINT) AS reachable_pairs, coalesce(avg(least(100, r) / n), 0) AS recall_ceiling
+FROM frame LEFT JOIN readers USING (model, split) GROUP BY ALL
+"""

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,8 @@ METRIC_COLUMNS = ["k", "num_eval_users", "mean_ap", "ndcg", "precision", "recall
 # Grid points fitted at the same time.  Small fits leave most of the cluster
 # idle, so a few run side by side; each is still a distributed job.
 PARALLEL_FITS = 4
-LIST_COLUMNS = ["user_id", "book_id", "score", "rank_order"]
-LISTS_SCHEMA = "user_id int, book_id int, score float, rank_order int"
+CANDIDATES_SCHEMA = "user_id int, book_id int, score float"
+EXPLICIT_DEFAULT = AlsParams(rank=5, reg_param=0.1, max_iter=5)
 RESULT_SCHEMA = (
     "grid_id bigint, rank int, reg_param double, max_iter int, k int, num_eval_users bigint, "
     "mean_ap double, ndcg double, precision double, recall double"
@@ -71,8 +72,44 @@ def grid_points(spark: SparkSession, data_dir: str, model: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def _params(point: dict, implicit: bool = False) -> AlsParams:
+@dataclass(frozen=True)
+class ExperimentSettings:
+    """What an explicit-feedback experiment draws, lists and fits; the defaults are the standard protocol.
+
+    ``cohort_size`` None takes all evaluation readers; ``blocks`` None sizes the factor
+    blocks from the prepared rows.
+    """
+
+    sample_percent: int = splitting.SAMPLE_PERCENT
+    cohort_size: int | None = splitting.COHORT_SIZE
+    sample_seed: int = splitting.SAMPLE_SEED
+    validation_cohort_seed: int = splitting.VALIDATION_COHORT_SEED
+    test_cohort_seed: int = splitting.TEST_COHORT_SEED
+    fit_seed: int = als.FIT_SEED
+    k: int = K
+    n_candidates: int = CANDIDATES
+    blocks: int | None = None
+
+
+STANDARD = ExperimentSettings()
+
+
+def prepare(split_rows: DataFrame, settings: ExperimentSettings) -> DataFrame:
+    """Cleaned training sample and evaluation rows of ``split_rows`` under ``settings`` (lazy)."""
+    cohorts = None
+    if settings.cohort_size is not None:
+        cohorts = splitting.evaluation_cohorts(
+            split_rows, settings.cohort_size, settings.validation_cohort_seed, settings.test_cohort_seed).select("split", "user_id")
+    return prepared.prepare_inputs(split_rows, cohorts, settings.sample_percent, settings.sample_seed)
+
+
+def _blocks(prep: DataFrame, settings: ExperimentSettings = STANDARD) -> int:
+    return settings.blocks or als.blocks_for(prep.count())
+
+
+def _params(point: dict, implicit: bool = False, seed: int = als.FIT_SEED) -> AlsParams:
     return AlsParams(
+        seed=seed,
         rank=int(point["rank"]),
         reg_param=float(point["reg_param"]),
         max_iter=int(point["max_iter"]),
@@ -110,8 +147,7 @@ def _relevant(prep: DataFrame, heldout_split: str, tag: str) -> DataFrame:
 
 def _explicit_default(spark: SparkSession, data_dir: str, out_dir: str | None, job: str):
     prep = write_prepared(spark, data_dir, out_dir or new_work_dir(spark, job))
-    model = als.fit_als(prepared.tuning_training_set(prep), AlsParams(rank=5, reg_param=0.1, max_iter=5))
-    return prep, model
+    return prep, als.fit_als(prepared.tuning_training_set(prep), EXPLICIT_DEFAULT, blocks=_blocks(prep))
 
 
 def als_explicit_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,7 +182,8 @@ def recommend_unseen_als(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _implicit_fit(spark: SparkSession, data_dir: str, model_name: str, signal: DataFrame):
     point = grid_points(spark, data_dir, model_name)[0]
-    model = als.fit_als(signal, _params(point, implicit=True), rating_col="strength")
+    n_rows = read_table(spark, data_dir, "split_rows").count()
+    model = als.fit_als(signal, _params(point, implicit=True), rating_col="strength", blocks=als.blocks_for(n_rows))
     return point, model
 
 
@@ -165,35 +202,44 @@ def als_combined_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tuning
 
 
+def validation_candidates(prep: DataFrame, point: dict, state_dir: str, settings: ExperimentSettings = STANDARD) -> DataFrame:
+    """The best books of each validation reader at one grid point: ``user_id, book_id, score``.
+
+    Written to ``state_dir`` as soon as the fit finishes, under a name made from the
+    prepared files, the point's parameters and the settings.  A point whose
+    complete candidates are already there is not fitted again.
+    """
+    params, blocks = _params(point, seed=settings.fit_seed), _blocks(prep, settings)
+    name = repr((sorted(prep.inputFiles()), params, settings.n_candidates, blocks))
+    path = f"{state_dir}/candidates/{hashlib.md5(name.encode()).hexdigest()}"
+    found = finished_table(prep.sparkSession, path, CANDIDATES_SCHEMA)
+    if found is None:
+        model = als.fit_als(prepared.tuning_training_set(prep), params, blocks=blocks)
+        readers = _part(prep, splitting.VALIDATION_OBSERVED).select("user_id")
+        found = write_once(als.top_n_for_users(model, readers, settings.n_candidates), path)
+    return found
+
+
 def run_grid(
-    prep: DataFrame, grid: list[dict], state_dir: str, k: int = K, parallel_fits: int = PARALLEL_FITS
+    prep: DataFrame, grid: list[dict], state_dir: str, settings: ExperimentSettings = STANDARD, parallel_fits: int = PARALLEL_FITS
 ) -> DataFrame:
     """Validation metrics for every grid point; returns one row per point (``RESULT_SCHEMA``) in grid order.
 
-    Each point's validation lists are written to ``state_dir`` as soon as its
-    fit finishes, under a name made from the prepared files, the point's
-    parameters and the list settings.  Points whose complete lists are already there
-    are not fitted again, so a stopped search resumes where it was, and new data or
-    parameters start afresh.  Up to ``parallel_fits``
-    points are fitted concurrently from driver threads (each result is the
-    same as when fitted alone).  All points are then scored in one pass, with
-    the grid id as a grouping key.
+    Finished points are not fitted again (see ``validation_candidates``), so a stopped
+    search resumes where it was, and new data or parameters start afresh.  Up to
+    ``parallel_fits`` points are fitted concurrently from driver threads (each result is the
+    same as when fitted alone), and their factors are released at the end.  All points are
+    then scored in one pass, with the grid id as a grouping key.
     """
-    spark = prep.sparkSession
-    tuning = prepared.tuning_training_set(prep)
+    spark, k = prep.sparkSession, settings.k
     observed = _part(prep, splitting.VALIDATION_OBSERVED)
-    source = sorted(prep.inputFiles())
-
-    def point_lists(point: dict) -> DataFrame:
-        settings = repr((source, _params(point), k, CANDIDATES, als.BLOCKS))
-        path = f"{state_dir}/lists/{hashlib.md5(settings.encode()).hexdigest()}"
-        if (found := finished_table(spark, path, LISTS_SCHEMA)) is None:
-            model = als.fit_als(tuning, _params(point))
-            found = write_once(recommend(model, observed.select("user_id"), observed, CANDIDATES, k).select(*LIST_COLUMNS), path)
-        return found.withColumn("grid_id", F.lit(int(point["grid_id"])).cast("bigint"))
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(grid)))) as pool:
-        lists = reduce(DataFrame.unionByName, pool.map(point_lists, grid))
+
+    def point_candidates(point: dict) -> DataFrame:
+        return validation_candidates(prep, point, state_dir, settings).withColumn("grid_id", F.lit(int(point["grid_id"])).cast("bigint"))
+
+    with als.releasing_factors(spark), ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(grid)))) as pool:
+        found = reduce(DataFrame.unionByName, pool.map(point_candidates, grid))
+    lists = candidates.top_k_per_user(candidates.exclude_seen(found, observed), k, group_cols=("grid_id",))
     relevant = _relevant(prep, splitting.VALIDATION_HELDOUT, "validation")
     per_user = evaluation.per_user_metrics(lists, relevant, k, group_cols=("grid_id",))
     params = spark.createDataFrame(
@@ -234,11 +280,17 @@ def grid_search_explicit(spark: SparkSession, data_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- refit and test
 
 
-def _refit_and_test(prep: DataFrame, best: dict, work: str, k: int = K) -> tuple[DataFrame, DataFrame]:
-    spark = prep.sparkSession
-    model = als.fit_als(prepared.final_training_set(prep), _params(best))
+def refit_on_test(prep: DataFrame, best: dict, work: str, settings: ExperimentSettings = STANDARD) -> tuple[DataFrame, DataFrame]:
+    """Refit the point ``best`` on the final training rows and measure it on the test readers.
+
+    Returns the metrics row and the lists; writes both and the lists of a few readers under ``work``.
+    """
+    spark, k = prep.sparkSession, settings.k
     observed = _part(prep, splitting.TEST_OBSERVED)
-    recs_path = write_parquet(recommend(model, observed.select("user_id"), observed, CANDIDATES, k), f"{work}/test_recommendations")
+    with als.releasing_factors(spark):
+        model = als.fit_als(prepared.final_training_set(prep), _params(best, seed=settings.fit_seed), blocks=_blocks(prep, settings))
+        recs = recommend(model, observed.select("user_id"), observed, settings.n_candidates, k)
+        recs_path = write_parquet(recs, f"{work}/test_recommendations")
     recs = spark.read.parquet(recs_path)
     metrics = score_lists(recs, _relevant(prep, splitting.TEST_HELDOUT, "test"), "test", k)
     row = {c: best[c] for c in GRID_COLUMNS}
@@ -259,7 +311,7 @@ def refit_and_test(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     work = out_dir or new_work_dir(spark, "refit_and_test")
     prep = write_prepared(spark, data_dir, work)
     results = run_grid(prep, grid_points(spark, data_dir, EXPLICIT), f"{work}/grid_state")
-    return _refit_and_test(prep, best_point(results), work)[0]
+    return refit_on_test(prep, best_point(results), work)[0]
 
 
 def explicit_als_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -273,38 +325,70 @@ def explicit_als_experiment(spark: SparkSession, data_dir: str, out_dir: str | N
     write_input_reports(prep, work)
     results = run_grid(prep, grid_points(spark, data_dir, EXPLICIT), f"{work}/grid_state")
     write_report_csv(results, f"{work}/validation_results_csv", order_by=["grid_id"])
-    test_row, _ = _refit_and_test(prep, best_point(results), work)
+    test_row, _ = refit_on_test(prep, best_point(results), work)
     stage = [F.lit("validation").alias("stage")]
     return results.select(*stage, "*").unionByName(test_row.select(F.lit("test").alias("stage"), "*"))
 
 
-def recommend_all_users_als(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, approximate: bool = False
-) -> DataFrame:
+def _final_model(spark: SparkSession, data_dir: str, work: str):
+    """The final training rows and the best grid point's model fitted to them."""
+    prep = write_prepared(spark, data_dir, work)
+    best = best_point(run_grid(prep, grid_points(spark, data_dir, EXPLICIT), f"{work}/grid_state"))
+    final = prepared.final_training_set(prep)
+    return final, als.fit_als(final, _params(best), blocks=_blocks(prep))
+
+
+def _write_unseen(spark: SparkSession, cands: DataFrame, seen: DataFrame, path: str) -> DataFrame:
+    recs = candidates.top_k_per_user(candidates.exclude_seen(cands, seen), K).select("user_id", "book_id", "score", "rank_order")
+    return spark.read.parquet(write_parquet(recs, path))
+
+
+def recommend_all_users_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Top 100 unseen books for every reader with a vector, from the best point refit on the final set.
 
-    With ``approximate``, candidates come from the cluster-pruned top-n
-    (``operators.approx_topn``) instead of scoring every book, for catalogs
-    too large to score exhaustively.  Written as Parquet; returns the written
-    table.
+    Written as Parquet; returns the written table.
     """
     work = out_dir or new_work_dir(spark, "recommend_all_users_als")
-    prep = write_prepared(spark, data_dir, work)
-    best = best_point(run_grid(prep, grid_points(spark, data_dir, EXPLICIT), f"{work}/grid_state"))
-    final = prepared.final_training_set(prep)
-    model = als.fit_als(final, _params(best))
-    if approximate:
-        users = model.userFactors.select(F.col("id").alias("user_id"), "features")
-        books = model.itemFactors.select(F.col("id").alias("book_id"), "features")
-        cands = approx_topn.approx_top_n(users, books, CANDIDATES).select(
-            F.col("user_id").cast("int").alias("user_id"), F.col("book_id").cast("int").alias("book_id"), "score"
-        )
-    else:
-        cands = als.top_n_for_all_users(model, CANDIDATES)
-    recs = candidates.top_k_per_user(candidates.exclude_seen(cands, final), K).select(
-        "user_id", "book_id", "score", "rank_order"
-    )
-    return spark.read.parquet(write_parquet(recs, f"{work}/all_user_recommendations"))
+    with als.releasing_factors(spark):
+        final, model = _final_model(spark, data_dir, work)
+        return _write_unseen(spark, als.top_n_for_all_users(model, CANDIDATES), final, f"{work}/all_user_recommendations")
+
+
+def recommend_all_users_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``recommend_all_users_als`` for catalogs too large to score every book (see ``operators.approx_topn``).
+
+    Also writes the reader and book vectors it used, ``user_vectors`` and ``book_vectors``, so that
+    its lists can be compared with exact ones.
+    """
+    work = out_dir or new_work_dir(spark, "recommend_all_users_approx")
+    with als.releasing_factors(spark):
+        final, model = _final_model(spark, data_dir, work)
+        users, books = (
+            spark.read.parquet(write_parquet(factors.select(F.col("id").cast("int").alias(name), "features"), f"{work}/{kind}_vectors"))
+            for factors, name, kind in ((model.userFactors, "user_id", "user"), (model.itemFactors, "book_id", "book")))
+    return _write_unseen(spark, approx_topn.approx_top_n(users, books, CANDIDATES), final, f"{work}/all_user_recommendations")
+
+
+def heldout_rating_error(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How closely the explicit model predicts held-out ratings: RMSE and MAE per split.
+
+    The model is fitted to all cleaned training and observed rows.  A held-out pair is
+    scored when its reader and its book occur there; every scored pair is written
+    with its rating and prediction to ``scored_pairs``.
+    """
+    work = out_dir or new_work_dir(spark, "heldout_rating_error")
+    everything = ExperimentSettings(sample_percent=100, cohort_size=None)
+    prep = prepare(read_table(spark, data_dir, "split_rows"), everything)
+    prep = spark.read.parquet(write_parquet(prep, f"{work}/prepared"))
+    heldout = prep.where(F.col("split").isin(splitting.VALIDATION_HELDOUT, splitting.TEST_HELDOUT)).select(
+        F.regexp_replace("split", "_heldout$", "").alias("split"), "user_id", "book_id", "rating")
+    training = prepared.final_training_set(prep)
+    scored = spark.createDataFrame([], "split string, user_id int, book_id int, rating float, prediction double")
+    if not training.isEmpty():
+        with als.releasing_factors(spark):
+            model = als.fit_als(training, EXPLICIT_DEFAULT, blocks=_blocks(prep))
+            scored = spark.read.parquet(write_parquet(als.predict_pairs(model, heldout), f"{work}/scored_pairs"))
+    return evaluation.rating_error(heldout, scored)
 
 
 # ---------------------------------------------------------------- comparison
@@ -341,29 +425,35 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     best = best_point(run_grid(prep, grid_points(spark, data_dir, EXPLICIT), f"{work}/grid_state"))
     # Each fitted model scores the cohorts it serves in one pass; the cohort
-    # tag then picks each reader's seen set.
-    implicit_model = _implicit_fit(spark, data_dir, IMPLICIT, signals.implicit_signal(rows))[1]
-    combined_model = _implicit_fit(spark, data_dir, COMBINED, signals.combined_signal(rows))[1]
-    served = [
-        (EXPLICIT, ["validation"], als.fit_als(prepared.tuning_training_set(prep), _params(best))),
-        (EXPLICIT, ["test"], als.fit_als(prepared.final_training_set(prep), _params(best))),
-        (IMPLICIT, ["validation", "test"], implicit_model),
-        (COMBINED, ["validation", "test"], combined_model),
-    ]
-    all_seen = seen["validation"].withColumn("list_split", F.lit("validation")).unionByName(
-        seen["test"].withColumn("list_split", F.lit("test"))
-    )
-    for name, splits_served, model in served:
-        members = cohorts.where(F.col("split").isin(*splits_served)).select("user_id", F.col("split").alias("list_split"))
-        cands = als.top_n_for_users(model, members, CANDIDATES).join(F.broadcast(members), "user_id")
-        unseen = cands.join(all_seen, ["list_split", "user_id", "book_id"], "left_anti")
-        recs = candidates.top_k_per_user(unseen, K, group_cols=("list_split",))
-        lists.append(recs.select(F.lit(name).alias("model"), "list_split", "user_id", "book_id", "rank_order"))
-
-    all_lists = lists[0]
-    for extra in lists[1:]:
-        all_lists = all_lists.unionByName(extra)
-    all_lists = spark.read.parquet(write_parquet(all_lists, f"{work}/comparison_lists"))
+    # tag then picks each reader's seen set.  The explicit model's
+    # validation candidates are those that tuning has written.
+    members = {s: cohorts.where(F.col("split").isin(*s)).select("user_id", F.col("split").alias("list_split"))
+               for s in (("validation",), ("test",), ("validation", "test"))}
+
+    def scored_by(model, *served_splits: str) -> DataFrame:
+        return als.top_n_for_users(model, members[served_splits], CANDIDATES)
+
+    with als.releasing_factors(spark):
+        final_explicit = als.fit_als(prepared.final_training_set(prep), _params(best), blocks=_blocks(prep))
+        served = [
+            (EXPLICIT, ("validation",), validation_candidates(prep, best, f"{work}/grid_state")),
+            (EXPLICIT, ("test",), scored_by(final_explicit, "test")),
+            (IMPLICIT, ("validation", "test"), scored_by(_implicit_fit(spark, data_dir, IMPLICIT, signals.implicit_signal(rows))[1], "validation", "test")),
+            (COMBINED, ("validation", "test"), scored_by(_implicit_fit(spark, data_dir, COMBINED, signals.combined_signal(rows))[1], "validation", "test")),
+        ]
+        all_seen = seen["validation"].withColumn("list_split", F.lit("validation")).unionByName(
+            seen["test"].withColumn("list_split", F.lit("test"))
+        )
+        for name, splits_served, found in served:
+            cands = found.join(F.broadcast(members[splits_served]), "user_id")
+            unseen = cands.join(all_seen, ["list_split", "user_id", "book_id"], "left_anti")
+            recs = candidates.top_k_per_user(unseen, K, group_cols=("list_split",))
+            lists.append(recs.select(F.lit(name).alias("model"), "list_split", "user_id", "book_id", "rank_order"))
+
+        all_lists = lists[0]
+        for extra in lists[1:]:
+            all_lists = all_lists.unionByName(extra)
+        all_lists = spark.read.parquet(write_parquet(all_lists, f"{work}/comparison_lists"))
     per_user = evaluation.per_user_metrics(all_lists, relevant, K, group_cols=("model", "list_split")).where(
         F.col("split") == F.col("list_split")
     )

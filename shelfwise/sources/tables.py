@@ -7,7 +7,10 @@ the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The raw interaction log, one row per shelving event.
@@ -86,3 +89,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_split_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Separately stored split tables, by split name, as one table with a ``split`` column."""
+    schema = T.StructType([field for field in SPLIT_ROWS_SCHEMA if field.name != "split"])
+    tables = [spark.read.schema(schema).parquet(path).withColumn("split", F.lit(name)) for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, tables)

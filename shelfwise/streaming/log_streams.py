@@ -16,10 +16,11 @@ from shelfwise.operators.splitting import MIN_READS, split_of_user
 from shelfwise.session import new_work_dir
 from shelfwise.sources import csv_lines
 from shelfwise.sources.tables import INTERACTION_LINES_SCHEMA, INTERACTIONS_SCHEMA, table_path
-from shelfwise.streaming.runner import compact, read_batches, read_merged, run_available, write_batch
+from shelfwise.streaming.runner import publish, read_batches, read_merged, run_available, write_batch
 
 
-def _source(spark: SparkSession, schema, source: str, max_files: int | None) -> DataFrame:
+def stream_table(spark: SparkSession, schema, source: str, max_files: int | None) -> DataFrame:
+    """The Parquet files of ``source`` as a stream, at most ``max_files`` in a batch."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -46,11 +47,9 @@ def _latest_read_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(F.max("read_rows").alias("read_rows"))
 
 
-def publish_and_compact(spark: SparkSession, stream: DataFrame, work: str, schema: str, merge) -> None:
-    """Run ``stream`` (update mode) publishing changed keys per batch, then compact if due."""
-    out = f"{work}/changes"
-    run_available(stream, f"{work}/checkpoint", lambda b, i: write_batch(b, out, i), output_mode="update")
-    compact(spark, work, schema, merge)
+def publish_changes(stream: DataFrame, work: str, schema: str, merge) -> None:
+    """Run ``stream`` (update mode), publishing each batch's changed keys and folding them together now and then."""
+    run_available(stream, f"{work}/checkpoint", lambda batch, batch_id: publish(batch, work, batch_id, schema, merge), output_mode="update")
 
 
 # ---------------------------------------------------------------- dataset stats
@@ -66,7 +65,7 @@ def dataset_stats_stream(spark: SparkSession, source: str, work: str, max_files:
     changed; the figures are the number of distinct published reader and book
     keys and the largest published row count.
     """
-    log = _source(spark, INTERACTIONS_SCHEMA, source, max_files)
+    log = stream_table(spark, INTERACTIONS_SCHEMA, source, max_files)
     tagged = log.select(
         F.explode(
             F.array(
@@ -82,7 +81,7 @@ def dataset_stats_stream(spark: SparkSession, source: str, work: str, max_files:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     schema = "kind string, key bigint, n bigint"
-    publish_and_compact(spark, counts, work, schema, _latest_count(["kind", "key"]))
+    publish_changes(counts, work, schema, _latest_count(["kind", "key"]))
     keys = read_merged(spark, work, schema, _latest_count(["kind", "key"]))
     return keys.agg(
         F.coalesce(F.max(F.when(F.col("kind") == "rows", F.col("n"))), F.lit(0)).cast("bigint").alias("rows"),
@@ -107,14 +106,14 @@ def book_readers_stream(spark: SparkSession, source: str, work: str, max_files:
     and publishes the pairs each batch changed.  A book's readers are its
     distinct published pairs, counted in two steps so a hot book spreads.
     """
-    log = _source(spark, INTERACTIONS_SCHEMA, source, max_files)
+    log = stream_table(spark, INTERACTIONS_SCHEMA, source, max_files)
     pairs = (
         log.where((F.col("is_read") == 1) & F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
         .groupBy("book_id", "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     schema = "book_id bigint, user_id bigint, n bigint"
-    publish_and_compact(spark, pairs, work, schema, _latest_count(["book_id", "user_id"]))
+    publish_changes(pairs, work, schema, _latest_count(["book_id", "user_id"]))
     distinct_pairs = read_merged(spark, work, schema, _latest_count(["book_id", "user_id"]))
     return distinct_pairs.groupBy("book_id").agg(F.count(F.lit(1)).alias("readers"))
 
@@ -128,25 +127,23 @@ def streaming_book_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_counts(spark: SparkSession, source: str, work: str, max_files: int | None, on_batch=None) -> DataFrame:
-    log = _source(spark, INTERACTIONS_SCHEMA, source, max_files)
+    log = stream_table(spark, INTERACTIONS_SCHEMA, source, max_files)
     counts = (
         log.where(F.col("user_id").isNotNull() & (F.col("is_read") == 1))
         .groupBy(F.col("user_id").cast("int").alias("user_id"))
         .agg(F.count(F.lit(1)).alias("read_rows"))
     )
-    out = f"{work}/changes"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(batch, out, batch_id)
+            publish(batch, work, batch_id, READ_COUNTS_SCHEMA, _latest_read_rows)
             if on_batch is not None:
                 on_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
-    run_available(counts, f"{work}/checkpoint", publish, output_mode="update")
-    compact(spark, work, READ_COUNTS_SCHEMA, _latest_read_rows)
+    run_available(counts, f"{work}/checkpoint", handle, output_mode="update")
     return read_merged(spark, work, READ_COUNTS_SCHEMA, _latest_read_rows)
 
 
@@ -217,14 +214,14 @@ def clean_ratings_stream(spark: SparkSession, source: str, work: str, max_files:
     which is compacted into a new base every ``runner.COMPACT_AFTER`` batches.  The
     result equals cleaning the whole log at once, in any arrival order.
     """
-    log = _source(spark, INTERACTIONS_SCHEMA, source, max_files)
+    log = stream_table(spark, INTERACTIONS_SCHEMA, source, max_files)
     best = (
         log.where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull() & is_valid_rating(F.col("rating")))
         .groupBy(F.col("user_id").cast("int").alias("user_id"), F.col("book_id").cast("int").alias("book_id"))
         .agg(best_rating(F.col("rating").cast("float"), F.col("is_read").cast("int")).alias("best"))
         .select("user_id", "book_id", F.col("best.rating").alias("rating"), F.col("best.is_read").alias("is_read"))
     )
-    publish_and_compact(spark, best, work, CLEAN_SCHEMA, _best_per_pair)
+    publish_changes(best, work, CLEAN_SCHEMA, _best_per_pair)
     return stored_clean_ratings(spark, work)
 
 
@@ -241,16 +238,16 @@ def ingest_csv_stream(spark: SparkSession, source: str, work: str, max_files: in
 
     Returns (typed rows, quarantined lines) of everything processed so far.
     """
-    lines = _source(spark, INTERACTION_LINES_SCHEMA, source, max_files)
+    lines = stream_table(spark, INTERACTION_LINES_SCHEMA, source, max_files)
     rows_out, bad_out = f"{work}/interactions", f"{work}/quarantine"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         classified = csv_lines.classify_lines(batch).persist()
         write_batch(csv_lines.parsed_rows(classified), rows_out, batch_id)
         write_batch(csv_lines.quarantined_lines(classified), bad_out, batch_id)
         classified.unpersist()
 
-    run_available(lines, f"{work}/checkpoint", publish, output_mode="append")
+    run_available(lines, f"{work}/checkpoint", handle, output_mode="append")
     rows = read_batches(
         spark,
         rows_out,

@@ -110,3 +110,13 @@ def compact(
     pending = changes.where(F.col(BATCH_COLUMN) > (upto if upto is not None else -1)).select(BATCH_COLUMN).distinct().count()
     if pending >= every:
         read_merged(spark, work, schema, merge).write.mode("overwrite").parquet(f"{work}/base/upto={newest}")
+
+
+def publish(batch: DataFrame, work: str, batch_id: int, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the keys that a batch changed; every ``COMPACT_AFTER`` batches fold them into a new base.
+
+    Called by the batch handler, so changes do not pile up while a stream works off a backlog.
+    """
+    write_batch(batch, f"{work}/changes", batch_id)
+    if (batch_id + 1) % COMPACT_AFTER == 0:
+        compact(batch.sparkSession, work, schema, merge)

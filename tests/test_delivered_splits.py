@@ -27,6 +27,8 @@ CASES = [
     (jobs.popular_books, ref.POPULAR_BOOKS_SQL),
     (jobs.popularity_baseline, ref.POPULARITY_BASELINE_SQL),
     (jobs.popularity_evaluation, ref.POPULARITY_EVALUATION_SQL),
+    (jobs.evaluation_cohort_report, ref.EVALUATION_COHORT_REPORT_SQL),
+    (jobs.recall_ceiling_by_model, ref.RECALL_CEILING_BY_MODEL_SQL),
 ]
 
 

@@ -132,7 +132,7 @@ def test_approx_top_n_recall_and_exact_scores(spark, small_dir, explicit_factors
     book_df = spark.createDataFrame([(b, v.tolist()) for b, v in books.items()], "book_id int, features array<double>")
     n = 20
     got = {}
-    for r in approx_topn.approx_top_n(user_df, book_df, n=n, probe_factor=2).collect():
+    for r in approx_topn.approx_top_n(user_df, book_df, n=n).collect():
         got.setdefault(r["user_id"], {})[r["book_id"]] = r["score"]
     ids = list(books)
     matrix = np.array([books[b] for b in ids])
@@ -168,7 +168,7 @@ def test_model_comparison_popularity_rows_are_exact(spark, small_dir, tmp_path):
 
 def test_all_user_recommendations_laws(spark, small_dir, tmp_path):
     recs = factor_models.recommend_all_users_als(spark, small_dir, str(tmp_path / "exact"))
-    approx = factor_models.recommend_all_users_als(spark, small_dir, str(tmp_path / "approx"), approximate=True)
+    approx = factor_models.recommend_all_users_approx(spark, small_dir, str(tmp_path / "approx"))
     final = delivered_splits.prepared_inputs(spark, small_dir).where(F.col("split") != "validation_heldout").where(
         F.col("split") != "test_heldout"
     )
@@ -182,3 +182,6 @@ def test_all_user_recommendations_laws(spark, small_dir, tmp_path):
             assert [i for i, _ in items] == list(range(1, len(items) + 1))
             assert all(a[1] >= b[1] for a, b in zip(items, items[1:]))
     assert recs.select("user_id").distinct().count() == approx.select("user_id").distinct().count()
+    vectors = {kind: {row[0]: np.array(row.features) for row in spark.read.parquet(f"{tmp_path}/approx/{kind}_vectors").collect()} for kind in ("user", "book")}
+    for row in approx.collect():
+        assert abs(vectors["user"][row.user_id] @ vectors["book"][row.book_id] - row.score) <= 1e-5 * max(1, abs(row.score))

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.plans import ingestion, interaction_log
-from shelfwise.streaming import log_streams, runner
+from shelfwise.operators import popularity
+from shelfwise.sources.tables import read_table
+from shelfwise.streaming import log_streams, popular_pool, runner
 from tests.compare import as_bag
 
 
@@ -57,6 +59,7 @@ STREAMS = [
     (log_streams.eligible_users_stream, interaction_log.eligible_users),
     (log_streams.user_split_stream, interaction_log.user_split),
     (log_streams.clean_ratings_stream, interaction_log.clean_ratings_table),
+    (popular_pool.popular_books_stream, lambda s, d: popularity.popular_books(read_table(s, d, "interactions"))),
 ]
 
 
@@ -105,3 +108,17 @@ def test_compaction_keeps_the_result(spark, small_dir, tmp_path, monkeypatch, st
     for f in files[3:]:
         _arrive(f)
     assert as_bag(stream(spark, staging, work, max_files=1).collect()) == as_bag(batch(spark, small_dir).collect())
+
+
+def test_books_leave_and_re_enter_the_pool(spark, tmp_path):
+    staging, work = str(tmp_path / "in"), str(tmp_path / "work")
+    os.makedirs(staging)
+    seen = []
+    for i, readers in enumerate([{1: [1, 2], 2: [3]}, {2: [3, 4, 5], 3: [1, 2, None]}, {1: [2, 8, 9, 9], None: [1]}]):
+        rows = [(user, book, 1, None, None, None) for book, users in readers.items() for user in users]
+        table = spark.createDataFrame(rows + [(77, 3, 0, None, None, None)], log_streams.INTERACTIONS_SCHEMA)
+        pq.write_table(table.toArrow(), os.path.join(staging, f"{i}.parquet"))
+        pool = popular_pool.popular_books_stream(spark, staging, work, n=1)
+        assert as_bag(popular_pool.current_pool(spark, work).collect()) == as_bag(pool.collect())
+        seen += [tuple(row) for row in pool.collect()]
+    assert seen == [(1, 2, 1), (2, 3, 1), (1, 4, 1)]
