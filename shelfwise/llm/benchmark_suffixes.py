@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.staging import text_slices, utf8
+from shelfwise.llm.staging import parted, stored, text_slices, utf8
 from shelfwise.llm.word_hashes import ALPHANUMERIC, hash_windows, hash_words
 
 #: Consecutive words that must agree; a shorter benchmark text counts as a whole.
@@ -209,10 +209,9 @@ def is_contaminated(n_hit: Column, n_words: Column, percent: int = 5) -> Column:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns kept, whose text is not contaminated."""
     n_hit = hit_words(F.col("spans"))
-    found = (
+    found = stored(
         match_benchmark(docs, benchmark).where(is_contaminated(n_hit, F.col("n_words")))
-        .select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
-    )
-    whole = docs.select(F.struct("*").alias("doc"))
-    return whole.join(
-        found, F.col("doc.doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("doc.text") == F.col("found_key")), "left_anti").select("doc.*")
+        .select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct(), "contaminated_documents")
+    suspects, others = parted(docs.select(F.struct("*").alias("doc")), F.col("doc.doc_id"), found.select("found_id"))
+    is_found = F.col("doc.doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("doc.text") == F.col("found_key"))
+    return suspects.join(found, is_found, "left_anti").unionByName(others).select("doc.*")

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.staging import stored, text_slices, utf8
+from shelfwise.llm.staging import parted, stored, text_slices, utf8
 from shelfwise.llm.word_hashes import SPACED, hash_windows, hash_words, mix
 
 WORDS_PER_SHINGLE = 5
@@ -291,7 +291,7 @@ def drop_near_duplicates(docs: DataFrame, size: int = WORDS_PER_SHINGLE, percent
     marked = stored(
         groups.groupBy(F.col("doc_id").alias("marked_id"), F.col("text_key").alias("marked_key"))
         .agg(F.max(is_gone).alias("is_gone"), ((F.count("*") > 1) & (F.max("n_shingles") > 0)).alias("is_repeated")).where("is_gone or is_repeated"), "marked_documents")
-    whole = docs.select(F.struct("*").alias("doc"))
+    whole, others = parted(docs.select(F.struct("*").alias("doc")), F.col("doc.doc_id"), marked.select("marked_id"))
     is_marked = F.col("doc.doc_id").eqNullSafe(F.col("marked_id")) & (F.xxhash64("doc.text") == F.col("marked_key"))
     repeated = whole.join(marked.where("not is_gone"), is_marked).groupBy("marked_id", "marked_key").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
-    return whole.join(marked, is_marked, "left_anti").unionByName(repeated.select("doc")).select("doc.*")
+    return whole.join(marked, is_marked, "left_anti").unionByName(repeated.select("doc")).unionByName(others).select("doc.*")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.jaccard_join import PERCENT, WORDS_PER_SHINGLE
-from shelfwise.llm.staging import stored
+from shelfwise.llm.staging import parted, stored
 
 #: Sites that must carry a line before it counts as boilerplate.
 MIN_SITES = 5
@@ -78,13 +78,15 @@ def _shingles(text: Column) -> Column:
 
 def _near_copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The (page, keeper) of ``pairs`` whose shingle sets reach the similarity; ``texts`` has page and text."""
-    # Written first, lists that turn out small are broadcast and the texts need not move.
     pairs = stored(pairs, "line_page_pairs")
-    sides = stored(pairs.select("page").unionByName(pairs.select(F.col("keeper").alias("page"))).distinct(), "line_page_sides")
-    sets = stored(texts.join(sides, "page").dropDuplicates(["page"]).select("page", _shingles(F.col("text")).alias("shingles")), "line_page_shingles")
-    side = lambda name: sets.select(F.col("page").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+    roles = pairs.select("page", F.lit(False).alias("keeps")).unionByName(pairs.select(F.col("keeper").alias("page"), F.lit(True).alias("keeps")))
+    sides = stored(roles.groupBy("page").agg(F.bool_or("keeps").alias("is_keeper"), F.bool_or(~F.col("keeps")).alias("is_page")), "line_page_sides")
+    # Only texts that are compared move.  The joins are of one kind at every size, so that cost grows evenly.
+    needed, _ = parted(texts, F.col("page.doc_id"), sides.select("page.doc_id"))
+    sets = stored(needed.join(sides.hint("merge"), "page").dropDuplicates(["page"]).select("page", "is_page", "is_keeper", _shingles(F.col("text")).alias("shingles")), "line_page_shingles")
+    side = lambda name: sets.where(f"is_{name}").select(F.col("page").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     common = F.size(F.array_intersect("page_shingles", "keeper_shingles"))
-    return pairs.join(side("page"), "page").join(side("keeper"), "keeper").where(
+    return pairs.join(side("page").hint("merge"), "page").join(side("keeper").hint("merge"), "keeper").where(
         100 * common >= PERCENT * (F.size("page_shingles") + F.size("keeper_shingles") - common)).select("page", "keeper")
 
 
@@ -116,7 +118,9 @@ def remove_boilerplate(docs: DataFrame, site_column: str = "source", min_sites:
         uses.join(copies.withColumn("is_copy", F.lit(True)), ["page", "keeper"], "left")
         .groupBy("page", "line").agg(F.max(F.coalesce("is_copy", is_same_text)).alias("is_copy")).where(~F.col("is_copy"))
         .groupBy(F.col("page.doc_id").alias("own_id"), F.col("page.text_key").alias("own_key")).agg(F.collect_set("line").alias("removed")), "removed_lines")
-    joined = whole.join(removed, F.col("doc.doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64(text) == F.col("own_key")), "left")
+    touched, untouched = parted(whole, F.col("doc.doc_id"), removed.select("own_id"))
+    is_own = F.col("doc.doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64(text) == F.col("own_key"))
+    joined = touched.join(removed.hint("merge"), is_own, "left").unionByName(untouched, allowMissingColumns=True)
     parts = F.arrays_zip(F.split(text, "\n", -1).alias("line"), _line_keys(text).alias("key"))
     kept = F.filter(parts, lambda part: part["key"].isNull() | ~F.array_contains("removed", part["key"]))
     is_changed = F.col("removed").isNotNull()

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.approx_topn import cluster_directions
+
 #: Vectors per list on average, up to MAX_LISTS lists.
 LIST_ROWS = 4096
 MAX_LISTS = 1024
@@ -56,19 +58,6 @@ def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
 
 
-def _centres(units: np.ndarray, n_lists: int, rounds: int = 10) -> np.ndarray:
-    """Spherical k-means on the distinct vectors of the sample."""
-    units = np.unique(units, axis=0)
-    centres = units[np.random.default_rng(SEED).permutation(len(units))[:n_lists]]
-    for _ in range(rounds):
-        nearest = (units @ centres.T).argmax(axis=1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, units)
-        lengths = np.sqrt((sums**2).sum(axis=1, keepdims=True))
-        centres = np.where(lengths > 0, sums / np.where(lengths > 0, lengths, 1), centres)
-    return centres
-
-
 def _first_copies(ids: np.ndarray, vectors: np.ndarray, keep: int) -> np.ndarray:
     """Rows to compare: of equal vectors the ``keep`` smallest ids, since no list of neighbours can need more."""
     _, group = np.unique(vectors, axis=0, return_inverse=True)
@@ -177,7 +166,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
     sampled = known.where(drawn).select("id", "vector").limit(2 * SAMPLE_ROWS).toArrow().sort_by("id")
     sample = _units(_matrix(sampled.column("vector").combine_chunks(), dimensions))
     rotation = np.linalg.qr(np.random.default_rng(SEED).standard_normal((dimensions, dimensions)))[0]
-    centres = _centres(sample, min(MAX_LISTS, max(1, n // LIST_ROWS)))
+    centres = cluster_directions(sample, min(MAX_LISTS, max(1, n // LIST_ROWS)))
     visits = _lists_to_visit(known, sample[:TRIAL_QUERIES], centres, k) if len(centres) > 1 else 1
     list_rows = np.bincount((sample @ centres.T).argmax(axis=1), minlength=len(centres)) * n / len(sample)
     tiles = np.ceil(np.maximum(list_rows, 1) / TILE_ROWS).astype(int)
