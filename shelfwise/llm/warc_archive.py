@@ -4,6 +4,8 @@ A WARC file is a row of gzip members, one per record, without an index.  The rea
 gives every task a byte range.  The task looks for the gzip magic number, accepts a
 place as a member only if it decompresses to a WARC header, and owns the
 records that start inside its range; it reads past the end to finish the last one.
+Archives of other writers are read as well: all record types, header names in any
+case, and records without a payload length or digest.
 
 Archives live in a folder that all executors reach, by any file system that
 pyarrow opens (local or shared disk, HDFS, S3, GCS).
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 REVISIT_BYTES = 0
 #: Bytes of archive that one reading task owns.
 SPLIT_BYTES = 32_000_000
+#: Reading tasks at most; with more splits than that, a task reads several in turn.
+MAX_TASKS = 50_000
 _MAGIC = b"\x1f\x8b\x08"
 _CHUNK = 1 << 20
 _RECORDS = ("record_id string, record_type string, target_uri string, payload_digest string, refers_to string, "
@@ -99,8 +103,41 @@ def _member(file: pa.NativeFile, offset: int) -> tuple[dict[str, str], bytes, in
             if not b"WARC/".startswith(start):
                 return None
     head, _, rest = b"".join(parts).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:] if ": " in line)
-    return fields, rest[:int(fields["Content-Length"])], file.tell() - len(unpacker.unused_data)
+    fields = _fields(head)
+    length = fields.get("content-length", "")
+    block = rest[:int(length)] if length.isdecimal() else rest.removesuffix(b"\r\n\r\n")
+    return fields, block, file.tell() - len(unpacker.unused_data)
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; the first line and lines without a colon are left out."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "surrogateescape").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
+
+
+def _name(value: str | None) -> str | None:
+    return value and value.strip("<>").removeprefix("urn:page:")
+
+
+def _described(fields: dict[str, str], block: bytes) -> tuple:
+    """A record's columns up to its payload.
+
+    An HTTP message's payload is what follows its header, any other block is payload as a whole.
+    """
+    http, payload = {}, block
+    if block.startswith(b"HTTP/") or fields.get("content-type", "").startswith("application/http"):
+        head, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(head)
+    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest")
+    length, full = len(payload), payload
+    if kind == "revisit":
+        stated = http.get("content-length", "")
+        length, full = int(stated) if stated.isdecimal() else None, None
+    elif digest is None:
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    target = fields.get("warc-target-uri")
+    return (_name(fields.get("warc-record-id")), kind, target and target.strip("<>"), digest and digest.removeprefix("sha1:"),
+            _name(fields.get("warc-refers-to")), length, full)
 
 
 def _records_in(file: pa.NativeFile, start: int, stop: int) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -120,31 +157,29 @@ def _records_in(file: pa.NativeFile, start: int, stop: int) -> Iterator[tuple[in
 def read_archives(spark: SparkSession, archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """All records of ``archives`` (archive, bytes), whatever the splits.
 
-    ``payload_bytes`` is the length of the full payload, also for a revisit, whose own ``payload`` is null.
+    ``payload_bytes`` is the length of the full payload, also for a revisit, whose own ``payload`` is null; it is
+    null for a revisit that does not state it.  A missing payload digest is computed, but for revisits.  ``archives``
+    is read twice, first for the number of tasks, so it should be a stored table.
     """
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long")))
-    splits = archives.where("bytes > 0").select("archive", "bytes", starts.alias("start")).repartition(F.col("archive"), F.col("start"))
+    splits = archives.where("bytes > 0").select("archive", "bytes", starts.alias("start"))
+    tasks = min(max(splits.count(), 1), MAX_TASKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name_of = lambda value: value and value.removeprefix("<urn:page:").removesuffix(">")
         for batch in batches:
             for split in batch.to_pylist():
                 system, path = _open(split["archive"])
                 rows, held = [], 0
                 with system.open_input_file(path) as file:
                     for offset, fields, block in _records_in(file, split["start"], min(split["start"] + split_bytes, split["bytes"])):
-                        http, _, payload = block.partition(b"\r\n\r\n")
-                        length = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-                        is_revisit = fields["WARC-Type"] == "revisit"
-                        rows.append((name_of(fields["WARC-Record-ID"]), fields["WARC-Type"], fields.get("WARC-Target-URI"), fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                                     name_of(fields.get("WARC-Refers-To")), length, None if is_revisit else payload, split["archive"], offset))
-                        held += len(payload)
+                        rows.append((*_described(fields, block), split["archive"], offset))
+                        held += len(block)
                         if held > _CHUNK * 8:
                             yield _batch(rows)
                             rows, held = [], 0
                 yield _batch(rows)
 
-    return splits.mapInArrow(run, _RECORDS)
+    return splits.repartition(tasks).mapInArrow(run, _RECORDS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
