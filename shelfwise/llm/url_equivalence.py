@@ -61,13 +61,40 @@ def _without_dots(path: Column) -> Column:
     return F.when(path.contains("/."), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")).otherwise(path)
 
 
+def _tag_link(tag: str, marked_by: str, attribute: str) -> Column:
+    """The address in the first ``tag`` of the html that the pattern ``marked_by`` fits, or null.
+
+    Tags are cut out first, none reaching past the next ``<``, so long pages with broken tags take linear time.
+    """
+    tags = F.regexp_extract_all("html", F.lit(rf"(?is)<{tag}\b[^<>]*+>"), F.lit(0))
+    first = F.try_element_at(F.filter(tags, lambda own: own.rlike(rf"(?is){marked_by}")), F.lit(1))
+    return _without_entities(F.regexp_extract(first, rf"(?is)(?<![\w-]){attribute}\s*+=\s*+[\"']?([^\"'\s>]+)", 1))
+
+
+def _without_entities(link: Column) -> Column:
+    """The link with its HTML character references replaced; those that stand for no character stay."""
+    def number(text: Column, entity: Column) -> Column:
+        is_hex = F.lower(F.substring(entity, 3, 1)) == "x"
+        digits = F.regexp_extract(entity, "([0-9A-Fa-f]+);", 1)
+        code = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(F.conv(digits, 10, 10)).cast("long")
+        is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        character = F.decode(F.unhex(F.lpad(F.hex(F.when(is_character, code)), 8, "0")), "UTF-32")
+        return F.replace(text, entity, F.coalesce(character, entity))
+
+    for name, character in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'")):
+        link = F.replace(link, F.lit(f"&{name};"), F.lit(character))
+    entities = F.array_distinct(F.regexp_extract_all(link, F.lit("&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});"), F.lit(0)))
+    return F.replace(F.aggregate(entities, link, number), F.lit("&amp;"), F.lit("&"))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target): where pages (url, html) redirect by a refresh tag, and the canonical links they declare.
 
-    Relative targets are taken from the page's own address.  Links that lead to no page, like ``mailto:``, are left out.
+    Relative targets are taken from the page's own address.  Links that lead to no page, like ``mailto:``, are left out,
+    as are tags without an end.
     """
-    canonical = F.regexp_extract("html", r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract("html", r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    canonical = _tag_link("link", r"(?<![\w-])rel\s*+=\s*+[\"']?canonical\b", "href")
+    refresh = _tag_link("meta", r"(?<![\w-])http-equiv\s*+=\s*+[\"']?refresh\b", "url")
     scheme = F.regexp_extract("url", r"^(.*?):", 1)
     path, rest = F.regexp_extract("link", r"^([^?#]*)", 1), F.regexp_extract("link", r"(?s)^[^?#]*(.*)", 1)
     own = F.when(url_path(F.col("url")) == "", "/").otherwise(url_path(F.col("url")))

@@ -1,5 +1,9 @@
 """URL verdicts by rule, by alias, and by neither."""
 
+import random
+import re
+import time
+
 from shelfwise.llm.url_equivalence import judge_pages, page_links
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/bad/")]
@@ -35,3 +39,70 @@ def test_relative_targets(spark):
     rows = [(page, f'<link rel="canonical" href="{target}">') for target in targets] + [("http://a.org", '<meta http-equiv="refresh" content="0; url=next">')]
     found = [row.target for row in page_links(spark.createDataFrame(rows, "url string, html string")).collect()]
     assert sorted(found) == sorted([target for target in targets.values() if target] + ["http://a.org/next"])
+
+
+def test_broken_and_encoded_links(spark):
+    page = "http://a.org/p"
+    rows = [
+        (page, '<link rel="canonical" href="/q?a=1&amp;b=2&#38;c=&#x2F;&amp;lt;">', "http://a.org/q?a=1&b=2&c=/&lt;"),
+        (page, '<link href="/no" data-rel="canonical"><link rel=canonical data-href="/no" href=\'/yes\'>', "http://a.org/yes"),
+        (page, '<link rel="canonical" href="/&#xD800;&#0;&#233;">', "http://a.org/&#xD800;&#0;é"),
+        (page, '<link rel="canonical" href="/lost" <link rel="canonical" href="/kept">', "http://a.org/kept"),
+        (page, '<link rel="canonical" ' * 45_000, None),
+        (page, "<link" + " rel" * 250_000, None),
+    ]
+    pages = spark.createDataFrame([row[:2] for row in rows], "url string, html string")
+    began = time.monotonic()
+    assert sorted(row.target for row in page_links(pages).collect()) == sorted(target for *_, target in rows if target)
+    assert time.monotonic() - began < 20
+
+
+def _plain(url):
+    """The address without scheme, www., index page, last slash, fragment and tracking parameters."""
+    rest, _, _ = url.split("://")[1].partition("#")
+    address, _, query = rest.partition("?")
+    host, slash, path = address.partition("/")
+    path = re.sub(r"(/index\.html|/)$", "", slash + path)
+    kept = [part for part in query.split("&") if part and not part.startswith("utm_")]
+    return host.removeprefix("www.") + path + ("?" + "&".join(kept) if kept else "")
+
+
+def test_verdicts_against_a_direct_search(spark):
+    rng = random.Random(11)
+    hosts = ["a.org", "www.a.org", "example.org", "shop.com", "b.net", "www.b.net", "c.net", "d.net"]
+    address = lambda: (f"{rng.choice(['http', 'https'])}://{rng.choice(hosts)}/{rng.choice(['bad/', 'es/', 'ok/'])}{rng.randint(1, 25)}"
+                       f"{rng.choice(['', '', '/', '/index.html', '?utm_source=x', '?id=1&utm_a=2', '#top'])}")
+    rows = []
+    for i in range(400):
+        html = rng.choice([None, "text", f'<link rel="canonical" href="{address()}">', f'<meta http-equiv=refresh content="0; url={address()}">'])
+        rows.append((i, address(), html))
+    aliases = {}
+    for _, url, html in rows:
+        links = re.findall(r"https?://[^\"]+", html or "")
+        for one in [url, *links]:
+            aliases.setdefault(one, set()).add(_plain(one))
+            aliases.setdefault(_plain(one), set()).add(one)
+        for target in links:
+            aliases[url].add(target)
+            aliases[target].add(url)
+
+    def by_rule(url):
+        host, _, path = url.split("://")[1].partition("/")
+        fitting = [(len(of + prefix), verdict) for verdict, of, prefix in RULES if ("." + host).endswith("." + of) and ("/" + path).startswith(prefix)]
+        return max(fitting)[1] if fitting else None
+
+    def verdict(url):
+        if found := by_rule(url):
+            return found
+        seen, todo = {url}, [url]
+        while todo:
+            for other in aliases[todo.pop()] - seen:
+                seen.add(other)
+                todo.append(other)
+        decided = {by_rule(other) for other in seen if "://" in other}
+        return "block" if "block" in decided and "allow" not in decided else "allow"
+
+    got = {row.page_id: row.verdict for row in judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), RULES).collect()}
+    want = {page_id: verdict(url) for page_id, url, _ in rows}
+    assert got == want and set(want.values()) == {"allow", "block"}
+    assert any(by_rule(url) is None and want[page_id] == "block" for page_id, url, _ in rows)
