@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ class TestSuffixes:
     lengths: np.ndarray  # words of each window
     item_from: np.ndarray  # window i occurs in items[item_from[i]:item_from[i + 1]]
     items: np.ndarray
+    places: np.ndarray  # where in the benchmark each of these occurrences starts
     names: list[str]
     screen_words: int
     screens: np.ndarray
@@ -69,19 +71,20 @@ def prepare_suffixes(items: list[tuple[str, bytes]], window: int = WINDOW) -> Te
         return None
     vocabulary = np.unique(words)
     numbers = _number(words, vocabulary)
-    rows, lengths, owners, counts = [], [], [], np.diff(begins)
+    rows, lengths, owners, places, counts = [], [], [], [], np.diff(begins)
     for item in np.flatnonzero(counts):
         own = numbers[begins[item]:begins[item + 1]]
         starts = np.arange(max(1, len(own) - window + 1))
         rows.append(_rows(own, starts, window))
         lengths.append(np.full(len(starts), min(window, len(own))))
         owners.append(np.full(len(starts), item))
+        places.append(begins[item] + item + starts)  # a gap between items, so that no match runs on into the next
     row, length, owner = np.concatenate(rows), np.concatenate(lengths), np.concatenate(owners)
     windows, first, which = np.unique(row, return_index=True, return_inverse=True)
     order = np.argsort(which, kind="stable")
     screen_words = int(min(_SCREEN, counts[counts > 0].min()))
     return TestSuffixes(
-        vocabulary, windows, length[first], np.searchsorted(which[order], np.arange(len(windows) + 1)), owner[order],
+        vocabulary, windows, length[first], np.searchsorted(which[order], np.arange(len(windows) + 1)), owner[order], np.concatenate(places)[order],
         [name for name, _ in items], screen_words, np.unique(hash_windows(words, screen_words)))
 
 
@@ -128,7 +131,7 @@ def search_shard(texts: list[bytes], suffixes: TestSuffixes, window: int = WINDO
 
 
 def _longest_run(places: np.ndarray, which: np.ndarray, suffixes: TestSuffixes) -> int:
-    """Words of the longest stretch of windows that continue each other, one word further each time."""
+    """Words of the longest stretch of windows that continue each other in the text and in one item."""
     by_place: dict[int, set[int]] = {}
     for place, window in zip(places.tolist(), which.tolist(), strict=True):
         by_place.setdefault(place, set()).add(window)
@@ -137,8 +140,8 @@ def _longest_run(places: np.ndarray, which: np.ndarray, suffixes: TestSuffixes)
         before = runs.get(place - 1, {})
         here = {}
         for window in by_place[place]:
-            for item in suffixes.items[suffixes.item_from[window]:suffixes.item_from[window + 1]].tolist():
-                here[item] = before[item] + 1 if item in before else int(suffixes.lengths[window])
+            for at in suffixes.places[suffixes.item_from[window]:suffixes.item_from[window + 1]].tolist():
+                here[at] = before[at - 1] + 1 if at - 1 in before else int(suffixes.lengths[window])
         runs = {place: here}
         longest = max(longest, *here.values())
     return longest
@@ -152,15 +155,13 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     ``spans`` are the words [start, stop) inside verbatim matches; ``items`` the
     matching item ids as sorted strings.  Null and empty texts have no words and
-    no matches; benchmark rows without text or id never match.  Rows that repeat an
-    id and text merge into one when the benchmark takes several passes.
+    no matches; benchmark rows without text or id never match.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // (4 * block_words)))  # a word takes four bytes or more on average
     narrow = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     schema = f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, text_key long, {_MATCHES}"
-    target = None
 
     def search(held):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,11 +184,12 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         parts.append(narrow.mapInArrow(search(held), schema))
     if blocks == 1:
         return parts[0]
-    for part in parts:
-        target = part if target is None else target.unionByName(part)
-    return target.groupBy("doc_id", "text_key").agg(
+    # Every pass has each row once, so a group's count tells how often the row repeats.
+    merged = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_key").agg(
         F.max("n_words").alias("n_words"), F.max("longest_match").alias("longest_match"),
-        F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        F.flatten(F.collect_set("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        (F.count("*") / blocks).cast("long").alias("copies"))
+    return merged.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copy", "copies")
 
 
 def hit_words(spans: Column) -> Column:

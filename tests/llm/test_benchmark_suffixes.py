@@ -32,7 +32,7 @@ def _random_rows():
     say = lambda n: " ".join(rng.choice(["the", "Of", "été", "x1", "and", "re-do", "ß"]) for _ in range(n))
     items = [(i, say(rng.choice([1, 3, 6, 9, 14]))) for i in range(12, 24)] + [(40, "???"), (41, None), (None, "the of"), (9, say(7)), (9, say(7))]
     texts = [say(rng.randint(0, 40)) for _ in range(60)] + [items[3][1].upper(), items[3][1] * 3, None, "", "!!", say(4000)]
-    docs = [(i, text, "own column") for i, text in enumerate(texts)] + [(None, texts[5], None), (3, texts[3], "own column")]
+    docs = [(i, text, "own column") for i, text in enumerate(texts)] + [(3, texts[3], "own column"), (None, texts[5], None), (3, texts[3], "own column")]
     return docs, items
 
 
@@ -43,8 +43,8 @@ def test_every_hit_word_and_item_is_found(spark):
     for block_words in (4_000_000, 20):  # one pass, and many
         found = match_benchmark(spark.createDataFrame(docs, DOCS), benchmark, window=5, block_words=block_words)
         got = found.select("doc_id", "n_words", hit_words(F.col("spans")).alias("n_hit"), "items").collect()
-        want = {(doc_id, *_brute(text, usable, 5)[:2], tuple(_brute(text, usable, 5)[2])) for doc_id, text, _ in docs}
-        assert {(row.doc_id, row.n_words, row.n_hit, tuple(row["items"])) for row in got} == want
+        want = [(doc_id, *_brute(text, usable, 5)) for doc_id, text, _ in docs]
+        assert sorted(((row.doc_id, row.n_words, row.n_hit, row["items"]) for row in got), key=str) == sorted(want, key=str)
 
 
 def test_longest_match_spans_windows(spark):
@@ -54,6 +54,13 @@ def test_longest_match_spans_windows(spark):
     assert {row.doc_id: (row.longest_match, [tuple(span) for span in row.spans]) for row in found.collect()} == {1: (21, [(1, 22)]), 2: (0, [])}
 
 
+def test_longest_match_stays_in_one_place_of_the_item(spark):
+    shared = " ".join(f"x{i}" for i in range(12))
+    item = f"a {shared} b c {shared} d"
+    found = match_benchmark(spark.createDataFrame([(1, f"a {shared} d", None), (2, item, None)], DOCS), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {row.doc_id: row.longest_match for row in found.collect()} == {1: 13, 2: 28}
+
+
 def test_contaminated_rows_go_and_columns_stay(spark):
     item = " ".join(f"w{i}" for i in range(15))
     docs = spark.createDataFrame([(1, item, "a"), (2, "clean", None), (None, item, "b"), (None, None, "c")], DOCS)
