@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.staging import stored
+from shelfwise.llm.staging import stored, text_slices
 
 INSULTS = """asshole bastard bitch clown crap creep cretin degenerate disgusting dumb fool freak garbage idiot imbecile
 jerk loser lowlife moron parasite pathetic pig retard rubbish scum scumbag shit stupid trash useless vermin worthless""".split()
@@ -233,10 +233,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts have no clauses and get the score of a text without matches.
     """
     scorer = ClauseScorer(model.stems)
-    packed = docs.select(F.struct("*").alias("doc"), "text")
+    packed = docs.select(F.struct("*").alias("doc"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        views = (pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("doc").field("text")], ["doc", "text"]) for batch in batches)
+        for batch in text_slices(views):
             features = [scorer.features(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array([model.probability(row) for row in features], pa.float64()), pa.array([row[2] for row in features], pa.float64())],
