@@ -4,8 +4,9 @@ Words become symbols (insult, threat, target, negation, report, other).  Small
 transducers read them: two score insults and aimed threats, three others weigh
 what is read by context, so that "you are an idiot" counts more, and "nobody is
 an idiot" or "he said 'idiot'" less, than the bare word.  They are composed into
-one machine that reads a clause once.  A document's score is a logistic function
-of its clause scores, fitted to labelled documents.
+one machine that reads a clause once.  What it finds is summed by context: bare,
+aimed at someone, negated or reported.  A document's score is a logistic function of these sums,
+fitted to labelled documents, so the labels decide how much each context tells.
 
 The fixed word lists are short and mostly English.  Word stems of other insults
 are learned: stems that explain labelled toxic documents in which the grammar
@@ -32,6 +33,7 @@ THREATS = "kill murder hurt hang shoot stab beat burn destroy crush strangle die
 TARGETS = "you your yours yourself u he him she her they them those these people du dich ihr tu toi vous usted ustedes".split()
 NEGATIONS = "not no never nobody neither nor without isn't aren't wasn't don't nicht kein keine ne pas jamais nunca".split()
 REPORTS = "said says called calls wrote quoted reported claimed alleged sagte dit dijo".split()
+CONTEXTS = ("bare", "aimed", "reported", "negated")
 _SYMBOLS = ("insult", "threat", "target", "negation", "report", "other")
 
 #: Labelled documents of each class that the model is fitted to, at most.
@@ -49,12 +51,14 @@ class Transducer:
     """States by (state, symbol), and the weight written when a symbol is read in a state.
 
     A pair without an arc returns to ``start`` when ``forgets``, else it stays.
+    What it weighs stands in its ``context``.
     """
 
     start: str
     arcs: Mapping[tuple[str, str], str]
     weights: Mapping[tuple[str, str], float]
     forgets: bool = False
+    context: str = "bare"
 
     def step(self, state: str, symbol: str) -> str:
         return self.arcs.get((state, symbol), self.start if self.forgets else state)
@@ -66,38 +70,42 @@ def _both(state: str, weight: float) -> dict[tuple[str, str], float]:
 
 INSULT = Transducer("any", {}, {("any", "insult"): 1.0})
 THREAT = Transducer("calm", {("calm", "threat"): "raised", ("raised", "threat"): "raised", ("raised", "other"): "fading"}, {("raised", "target"): 1.5, ("fading", "target"): 1.0}, forgets=True)
-TARGET = Transducer("open", {("open", "target"): "aimed"}, {("aimed", "insult"): 1.25})
-NEGATION = Transducer("plain", {("plain", "negation"): "first", ("first", "other"): "second", ("first", "target"): "second", ("second", "other"): "third"},
-                      _both("first", 0.4) | _both("second", 0.4) | _both("third", 0.4), forgets=True)
-REPORT = Transducer("own", {("own", "report"): "quoted"}, _both("quoted", 0.6))
+TARGET = Transducer("open", {("open", "target"): "aimed"}, {("aimed", "insult"): 1.25}, context="aimed")
+REPORT = Transducer("own", {("own", "report"): "quoted"}, _both("quoted", 0.6), context="reported")
+NEGATION = Transducer("plain", {("plain", "negation"): "negated"}, _both("negated", 0.4), context="negated")
 
 
 class Grammar:
-    """Scoring transducers composed with weighing ones: a table from (state, symbol) to (state, weight)."""
+    """Scoring transducers composed with weighing ones: a table from (state, symbol) to (state, weight, context).
 
-    def __init__(self, scoring: Sequence[Transducer] = (INSULT, THREAT), weighing: Sequence[Transducer] = (TARGET, NEGATION, REPORT)) -> None:
+    Where several contexts hold, the last weighing transducer's counts.  A target that completes a threat is aimed at.
+    """
+
+    def __init__(self, scoring: Sequence[Transducer] = (INSULT, THREAT), weighing: Sequence[Transducer] = (TARGET, REPORT, NEGATION)) -> None:
         parts = [*scoring, *weighing]
-        self.table: dict[tuple[int, str], tuple[int, float]] = {}
+        self.table: dict[tuple[int, str], tuple[int, float, int]] = {}
         numbers, todo = {tuple(part.start for part in parts): 0}, deque([tuple(part.start for part in parts)])
         while todo:
             states = todo.popleft()
             for symbol in _SYMBOLS:
                 weight = sum(part.weights.get((state, symbol), 0.0) for part, state in zip(scoring, states, strict=False))
+                context = "aimed" if symbol == "target" else "bare"
                 for part, state in zip(weighing, states[len(scoring):], strict=True):
-                    weight *= part.weights.get((state, symbol), 1.0)
+                    if (state, symbol) in part.weights:
+                        weight, context = weight * part.weights[state, symbol], part.context
                 after = tuple(part.step(state, symbol) for part, state in zip(parts, states, strict=True))
                 if after not in numbers:
                     numbers[after] = len(numbers)
                     todo.append(after)
-                self.table[numbers[states], symbol] = (numbers[after], weight)
+                self.table[numbers[states], symbol] = (numbers[after], weight, CONTEXTS.index(context))
 
-    def score(self, symbols: Sequence[tuple[str, float]]) -> float:
-        """The weight of one clause; each symbol comes with its word's own weight."""
-        state, total = 0, 0.0
-        for symbol, own in symbols:
-            state, weight = self.table[state, symbol]
-            total += weight * own
-        return total
+    def score(self, symbols: Sequence[str]) -> list[float]:
+        """The weight of one clause in each context."""
+        state, totals = 0, [0.0] * len(CONTEXTS)
+        for symbol in symbols:
+            state, weight, context = self.table[state, symbol]
+            totals[context] += weight
+        return totals
 
 
 class ClauseScorer:
@@ -109,27 +117,33 @@ class ClauseScorer:
         self.words |= {word: "threat" for word in THREATS} | {word: "insult" for word in INSULTS} | {word + "s": "insult" for word in INSULTS}
         self.stems = tuple(stems)
         fixed = [re.escape(word) + r"s?(?![^\W\d_])" for word in INSULTS] + [re.escape(word) + r"(?![^\W\d_])" for word in THREATS]
-        self.anchor = re.compile(r"\b(?:" + "|".join([*map(re.escape, self.stems), *fixed]) + ")")
+        self.anchor = re.compile(r"(?<![^\W\d_])(?:" + "|".join([*map(re.escape, self.stems), *fixed]) + ")")
 
     def symbol(self, word: str) -> str:
         return self.words.get(word) or ("insult" if self.stems and word.startswith(self.stems) else "other")
 
     def clauses(self, text: str) -> list[tuple[float, str]]:
         """(score, clause) of every clause with a score above 0, from the whole text."""
-        text = text.lower()
+        return [(sum(scores), clause) for scores, clause in self.matches(text)]
+
+    def matches(self, text: str) -> list[tuple[list[float], str]]:
+        """(score in each context, clause) of every clause that the grammar matches."""
+        text = text.lower().replace("\N{RIGHT SINGLE QUOTATION MARK}", "'")
         if not self.anchor.search(text):
             return []
         found = []
         for clause in _CLAUSE_END.split(text):
             if self.anchor.search(clause):
-                score = self.grammar.score([(self.symbol(word), 1.0) for word in _WORD.findall(clause)])
-                if score > 0:
-                    found.append((score, clause.strip()))
+                scores = self.grammar.score([self.symbol(word) for word in _WORD.findall(clause)])
+                if any(scores):
+                    found.append((scores, clause.strip()))
         return found
 
     def features(self, text: str) -> list[float]:
-        scores = [score for score, _ in self.clauses(text)]
-        return [1.0, float(np.log1p(sum(scores))), min(max(scores, default=0.0), 4.0), float(np.log1p(len(scores)))]
+        """1, the worst clause's own score (what it negates or reports left out), and the sum in each context."""
+        found = [scores for scores, _ in self.matches(text)]
+        worst = max((scores[0] + scores[1] for scores in found), default=0.0)
+        return [1.0, min(worst, 4.0), *(float(np.log1p(sum(scores))) for scores in zip(*found or [[0.0] * len(CONTEXTS)], strict=True))]
 
 
 @dataclass(frozen=True)
@@ -211,7 +225,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_S
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity_sample")
     found = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if len(found) < 2:
-        return ToxicityModel((), (-3.0, 2.0, 1.0, 0.5))
+        return ToxicityModel((), (-3.0, 0.5, 1.5, 2.0, 0.3, 0.0))
     stems = tuple(learn_stems(sample, (found[0], found[1])))
     scorer = ClauseScorer(stems)
     size = len(scorer.features(""))
@@ -240,7 +254,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in text_slices(views):
             features = [scorer.features(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array([model.probability(row) for row in features], pa.float64()), pa.array([row[2] for row in features], pa.float64())],
+                [batch.column("doc"), pa.array([model.probability(row) for row in features], pa.float64()), pa.array([row[1] for row in features], pa.float64())],
                 ["doc", "score", "worst_clause"])
 
     return packed.mapInArrow(run, f"doc {packed.schema['doc'].dataType.simpleString()}, score double, worst_clause double")

@@ -13,6 +13,20 @@ def test_context_changes_a_clause_score():
     assert score("I will kill you") > 0 == score("kill the process")
     assert score("the idiotic plan") == 0 == score("") == score("Nice. Fine, good")
     assert [clause for _, clause in scorer.clauses("All good here. What a MORON! Bye")] == ["what a moron"]
+    assert score("_idiot_ and **moron**") == 2 and score("isn\N{RIGHT SINGLE QUOTATION MARK}t an idiot") == score("isn't an idiot") < 1
+
+
+def test_context_decides_with_a_fitted_model(spark):
+    toxic = ["you are an idiot", "you stupid loser", "those people are scum", "I will kill you", "they are all worthless"]
+    clean = ["that is not an idiot", "nobody here is ever stupid", "she said that a loser came", "the word idiot is old", "a stupid error", "good morning", "it was called worthless"]
+    rows = [(i, f"{text}. Line {i}", int(text in toxic)) for i, text in enumerate((toxic + clean) * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    for fitted in (model, fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic").limit(0))):
+        score = lambda text: fitted.probability(ClauseScorer(fitted.stems).features(text))
+        for text in ("an idiot", "Please do not call anyone stupid or worthless", "he said that an idiot came", "He isn\N{RIGHT SINGLE QUOTATION MARK}t an idiot"):
+            assert score(text) < 0.3
+        assert score("you are a pathetic moron") > 0.5
 
 
 def test_learned_stems_on_held_out_documents(spark):
