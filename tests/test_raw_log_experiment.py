@@ -113,3 +113,13 @@ def test_rating_errors_agree_with_numpy(spark, small_dir, tmp_path):
         miss = np.array([row.prediction - row.rating for row in mine])
         assert (result[split].rated_pairs, result[split].scored_pairs) == (len(rated), len(mine))
         assert (result[split].rmse, result[split].mae) == pytest.approx((np.sqrt((miss**2).mean()), np.abs(miss).mean()))
+
+
+def test_tuning_keeps_only_the_lists_it_measures(spark, small_dir, tmp_path):
+    settings = ExperimentSettings(k=10, n_candidates=50, blocks=2)
+    prep = factor_models.write_prepared(spark, small_dir, str(tmp_path))
+    stored = factor_models.validation_recommendations(prep, GRID[0], f"{tmp_path}/state", settings)
+    observed = prep.where("split = 'validation_observed'")
+    readers = {row.user_id: row["count"] for row in stored.groupBy("user_id").count().collect()}
+    assert readers.keys() == _sets(observed.collect()).keys() and max(readers.values()) <= 10
+    assert stored.join(observed, ["user_id", "book_id"]).isEmpty()
