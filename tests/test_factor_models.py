@@ -107,6 +107,23 @@ def test_implicit_reader_vectors_are_optimal(spark, small_dir, kind):
         _assert_close(lhs @ users[user], (y.T * c) @ p, 1e-3)
 
 
+def test_implicit_fits_read_pairs_that_are_grouped_already(spark, small_dir, monkeypatch):
+    plans, fit = [], als.fit_als
+
+    def watched(ratings, *args, **kwargs):
+        plans.append(ratings._jdf.queryExecution().executedPlan().toString())
+        return fit(ratings, *args, **kwargs)
+
+    monkeypatch.setattr(als, "fit_als", watched)
+    factor_models.als_implicit_fit(spark, small_dir)
+    factor_models.als_combined_fit(spark, small_dir)
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+def test_blocks_fill_up_before_more_are_added():
+    assert [als.blocks_for(millions * 1_000_000) for millions in (0, 8, 20, 32, 80, 100)] == [4, 4, 10, 16, 16, 20]
+
+
 def test_grid_search_resumes_without_refitting(spark, small_dir, tmp_path, monkeypatch):
     first = factor_models.grid_search_explicit(spark, small_dir, str(tmp_path))
     rows = first.collect()
